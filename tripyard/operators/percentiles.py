@@ -1,0 +1,63 @@
+"""Exact percentiles per group, computed from a value histogram.
+
+Values are first counted per (group, value) with a partial (map-side)
+aggregation, so repeated values never travel twice. A running count over the
+histogram, sorted per group by Spark's spillable window operator, then
+locates the rows at the wanted positions. A group that holds a large share of
+all rows costs one task its number of *distinct* values, not its rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def exact_percentiles(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    percents: dict[str, float],
+    count_col: str | None = None,
+) -> DataFrame:
+    """One row per group with a column per entry of ``percents``.
+
+    For the sorted non-null values x0..x(n-1) of a group, percentile p is
+    the value at position p*(n-1), linearly interpolated between its two
+    neighbours (for p = 0.5 and even n, the mean of the two middle values).
+    ``count_col`` adds the number of non-null values.
+    """
+    hist = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, value_col)
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
+    ordered = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    whole = Window.partitionBy(*group_cols)
+    hist = hist.withColumn("_cum", F.sum("_cnt").over(ordered)).withColumn(
+        "_n", F.sum("_cnt").over(whole)
+    )
+    aggs = [F.first("_n").alias("_n")]
+    for name, p in percents.items():
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.floor(pos)
+        hi = F.ceil(pos)
+        first_pos = F.col("_cum") - F.col("_cnt")
+        aggs.append(
+            F.max(F.when((first_pos <= lo) & (lo < F.col("_cum")), F.col(value_col))).alias(f"_{name}_lo")
+        )
+        aggs.append(
+            F.max(F.when((first_pos <= hi) & (hi < F.col("_cum")), F.col(value_col))).alias(f"_{name}_hi")
+        )
+        aggs.append(F.first(pos - lo).alias(f"_{name}_frac"))
+    picked = hist.groupBy(*group_cols).agg(*aggs)
+    out = [F.col(c) for c in group_cols]
+    if count_col:
+        out.append(F.col("_n").cast("long").alias(count_col))
+    for name in percents:
+        lo_v = F.col(f"_{name}_lo").cast("double")
+        hi_v = F.col(f"_{name}_hi").cast("double")
+        out.append((lo_v + (hi_v - lo_v) * F.col(f"_{name}_frac")).alias(name))
+    return picked.select(*out)
