@@ -66,4 +66,5 @@ def test_fare_quantiles_rank_window(spark, request, which):
             lo, hi = (p - 0.01) * n, (p + 0.01) * n
             ranks = [i + 1 for i, f in enumerate(fares) if f == v]
             assert ranks, f"{v} is not a fare of the group"
-            assert any(lo <= r <= hi for r in ranks) or any(lo <= r - 1 <= hi for r in ranks)
+            # the value at 1-based rank r spans [r - 1, r] of the sorted order
+            assert any(r - 1 <= hi and r >= lo for r in ranks)
