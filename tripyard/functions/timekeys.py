@@ -101,3 +101,24 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     """
     interval = (_c(end) - _c(start)).cast("interval second")
     return interval.cast("decimal(20,6)").cast("double")
+
+
+def ntz_as_utc_instant(col: Column | str) -> Column:
+    """Read a zone-less timestamp's wall clock as UTC, giving a ``timestamp``.
+
+    Streaming watermarks need the instant type; reading the fields as UTC
+    keeps every wall-clock minute distinct, whatever the session time zone.
+    """
+    c = _c(col)
+    whole_minute = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
+    seconds = seconds_between(whole_minute, c).cast("decimal(8,6)")
+    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
+
+
+def utc_instant_as_ntz(col: Column | str) -> Column:
+    """Inverse of :func:`ntz_as_utc_instant`: the UTC wall clock of an instant."""
+    micros = F.unix_micros(_c(col))
+    days = F.floor(micros / F.lit(86_400_000_000))
+    rest = (micros - days * F.lit(86_400_000_000)).cast("decimal(20,6)") / F.lit(1_000_000)
+    midnight = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(secs=rest.cast("decimal(18,6)"))
