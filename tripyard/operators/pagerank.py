@@ -3,8 +3,8 @@
 Edges stay distributed; the rank vector has one row per node and is
 broadcast into each step after the node count is checked against a bound.
 Dangling nodes (no out-weight) spread their rank evenly over all nodes.
-Every few steps the ranks are checkpointed to the shared checkpoint folder,
-which cuts the lineage and measures convergence.
+Each step's ranks are checkpointed to the shared checkpoint folder, which
+cuts the lineage; the change between steps decides convergence.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 400,
-    check_every: int = 10,
 ) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst, weight)`` -> ``(node, rank)``.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) w(u,v) / W(u)
     + sum over dangling u of rank(u) / N). Edges touching unknown nodes are
-    dropped. Stops when the L1 change over ``check_every`` steps is below
-    ``tol`` or after ``max_iter`` steps.
+    dropped. Stops when the L1 change of a step is below ``tol`` or after
+    ``max_iter`` steps. Each step's ranks are checkpointed, so a step reads
+    the previous one from storage instead of recomputing the chain.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -53,11 +53,9 @@ def pagerank(
     )
     has_out = out_weight.select(F.col("src").alias("node")).checkpoint()
 
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    previous = ranks.checkpoint()
-    ranks = previous
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     teleport = (1.0 - damping) / n
-    for step in range(1, max_iter + 1):
+    for _ in range(max_iter):
         r = F.broadcast(ranks)
         contrib = (
             transitions.join(r.withColumnRenamed("node", "src"), "src")
@@ -67,21 +65,16 @@ def pagerank(
         dangling = r.join(F.broadcast(has_out), "node", "left_anti").agg(
             F.coalesce(F.sum("rank"), F.lit(0.0))
         ).scalar()
-        ranks = (
-            nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
-            )
+        updated = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node",
+            (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+        ).checkpoint()
+        delta = (
+            updated.join(ranks.withColumnRenamed("rank", "_old"), "node")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
+            .first()[0]
         )
-        if step % check_every == 0 or step == max_iter:
-            ranks = ranks.checkpoint()
-            delta = (
-                ranks.join(previous.withColumnRenamed("rank", "_old"), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-                .first()[0]
-            )
-            previous = ranks
-            if delta is not None and delta < tol:
-                break
+        ranks = updated
+        if delta is not None and delta < tol:
+            break
     return ranks
