@@ -12,7 +12,7 @@ Subpackages:
 * ``sinks``      - table lifecycle and writers (namespaces, append, overwrite,
                    replace-by-day, CSV, JDBC)
 * ``operators``  - reusable distributed building blocks (bounded lookups,
-                   exact percentiles, top-k with ties, PageRank)
+                   top-k with ties, PageRank)
 * ``plans``      - the named jobs and queries, each a function of
                    ``(spark, tables_dir, ...)`` returning a DataFrame
 * ``streaming``  - Structured Streaming jobs over arriving files

@@ -1,12 +1,10 @@
 """Distributed building blocks shared by the jobs."""
 
 from tripyard.operators.lookup import bounded_broadcast, lookup_join, zone_lookup
-from tripyard.operators.percentiles import exact_percentiles
 from tripyard.operators.ranking import rank_desc_bounded
 
 __all__ = [
     "bounded_broadcast",
-    "exact_percentiles",
     "lookup_join",
     "rank_desc_bounded",
     "zone_lookup",

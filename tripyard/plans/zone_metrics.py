@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.timekeys import seconds_between
 from tripyard.operators.lookup import bounded_broadcast, lookup_join, zone_lookup
-from tripyard.operators.percentiles import exact_percentiles
 from tripyard.operators.ranking import rank_desc_bounded
 from tripyard.sources.tables import read_source_table
 
@@ -216,7 +215,14 @@ SELECT * FROM (SELECT *, CAST(rank() OVER (ORDER BY trips DESC) AS INTEGER) AS r
 
 
 def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ordered route: trips and exact medians of distance, duration and fare."""
+    """Per ordered route: trips and exact medians of distance, duration and fare.
+
+    Spark's exact ``percentile`` keeps a value-to-count map per group and
+    merges partial maps from every task, so a route holding a large share
+    of all trips costs memory for its distinct values (cents, hundredths of
+    a mile, seconds), never for its rows; one aggregation serves all three
+    medians.
+    """
     trips = (
         _trips(spark, tables_dir)
         .where(F.col(DROPOFF) > F.col(PICKUP))
@@ -228,16 +234,11 @@ def route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
             duration_minutes().alias("minutes"),
         )
     )
-    keys = ["pulocationid", "dolocationid"]
-    counts = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
-    dist = exact_percentiles(trips, keys, "trip_distance", {"median_distance": 0.5})
-    mins = exact_percentiles(trips, keys, "minutes", {"median_minutes": 0.5})
-    fare = exact_percentiles(trips, keys, "fare_amount", {"median_fare": 0.5})
-    return (
-        counts.join(dist, keys, "left")
-        .join(mins, keys, "left")
-        .join(fare, keys, "left")
-        .select(*keys, "trips", "median_distance", "median_minutes", "median_fare")
+    return trips.groupBy("pulocationid", "dolocationid").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile("trip_distance", 0.5).alias("median_distance"),
+        F.percentile("minutes", 0.5).alias("median_minutes"),
+        F.percentile("fare_amount", 0.5).alias("median_fare"),
     )
 
 
@@ -258,9 +259,11 @@ def trip_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
         .where(F.col(DROPOFF) > F.col(PICKUP))
         .select(F.hour(PICKUP).cast("int").alias("pickup_hour"), duration_minutes().alias("minutes"))
     )
-    return exact_percentiles(
-        trips, ["pickup_hour"], "minutes", {"median_minutes": 0.5, "p90_minutes": 0.9}, count_col="trips"
-    ).select("pickup_hour", "trips", "median_minutes", "p90_minutes")
+    return trips.groupBy("pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile("minutes", 0.5).alias("median_minutes"),
+        F.percentile("minutes", 0.9).alias("p90_minutes"),
+    )
 
 
 TRIP_DURATION_PERCENTILES_SQL = """
