@@ -276,16 +276,26 @@ def resolve_star(
     payment_dim: DataFrame,
     rate_dim: DataFrame,
     location_dim: DataFrame,
+    payment_rows: int | None = None,
+    rate_rows: int | None = None,
 ) -> DataFrame:
     """Left-join trips to every dimension (location in both roles).
 
-    Each dimension is broadcast after a size check, so the trip side is
-    never shuffled. Dimensions must be unique in their keys.
+    Each dimension is broadcast after a size check (``*_rows`` give the
+    size of code tables built in the job), so the trip side is never
+    shuffled. Dimensions must be unique in their keys.
     """
-    pay = bounded_broadcast(payment_dim.select(F.col("paymenttypeid").alias("_pay"), F.col("paymenttype").alias("payment_label")))
-    rate = bounded_broadcast(rate_dim.select(F.col("ratecodeid").alias("_rate"), F.col("ratedescription").alias("rate_description")))
-    pu = bounded_broadcast(zone_lookup(location_dim, "pickup_", "_pu"))
-    do = bounded_broadcast(zone_lookup(location_dim, "dropoff_", "_do"))
+    pay = bounded_broadcast(
+        payment_dim.select(F.col("paymenttypeid").alias("_pay"), F.col("paymenttype").alias("payment_label")),
+        known_rows=payment_rows,
+    )
+    rate = bounded_broadcast(
+        rate_dim.select(F.col("ratecodeid").alias("_rate"), F.col("ratedescription").alias("rate_description")),
+        known_rows=rate_rows,
+    )
+    locations = bounded_broadcast(location_dim)
+    pu = zone_lookup(locations, "pickup_", "_pu")
+    do = zone_lookup(locations, "dropoff_", "_do")
     t = trips.withColumn("_rate_key", cast_code("ratecodeid"))
     t = t.join(pay, t["payment_type"] == pay["_pay"], "left")
     t = t.join(rate, t["_rate_key"] == rate["_rate"], "left")
@@ -301,7 +311,9 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_day", "source_file", PICKUP, "pulocationid", "dolocationid", "payment_type", "ratecodeid", "total_amount"
     )
     zones = read_source_table(spark, tables_dir, "taxi_zones")
-    joined = resolve_star(trips, dim_payment_frame(spark), dim_ratecode_frame(spark), zones)
+    joined = resolve_star(
+        trips, dim_payment_frame(spark), dim_ratecode_frame(spark), zones, len(PAYMENT_TYPES), len(RATE_CODES)
+    )
     return joined.select(
         "source_day",
         "source_file",
@@ -370,7 +382,9 @@ def star_summary(
         trips = trips.where(F.col(PICKUP) < _ntz(end))
     trips = trips.select("pulocationid", "dolocationid", "payment_type", "ratecodeid", "total_amount", "trip_distance")
     zones = read_source_table(spark, tables_dir, "taxi_zones")
-    joined = resolve_star(trips, dim_payment_frame(spark), dim_ratecode_frame(spark), zones)
+    joined = resolve_star(
+        trips, dim_payment_frame(spark), dim_ratecode_frame(spark), zones, len(PAYMENT_TYPES), len(RATE_CODES)
+    )
     return (
         joined.groupBy("pickup_borough", "payment_label")
         .agg(
@@ -404,7 +418,8 @@ def hourly_rate_summary(spark: SparkSession, tables_dir: str, start=None, end=No
         s, e = validate_window(start, end)
         trips = trips.where(F.col("source_day").between(F.lit(s), F.lit(e)))
     rate = bounded_broadcast(
-        dim_ratecode_frame(spark).select(F.col("ratecodeid").alias("_rate"), F.col("ratedescription").alias("rate_description"))
+        dim_ratecode_frame(spark).select(F.col("ratecodeid").alias("_rate"), F.col("ratedescription").alias("rate_description")),
+        known_rows=len(RATE_CODES),
     )
     t = trips.select(PICKUP, "total_amount", cast_code("ratecodeid").alias("_rate_key"))
     return (
