@@ -281,17 +281,21 @@ def fact_dimension_orphans(
     return counts.selectExpr(f"stack({len(checks)}, {stack}) AS (dimension, null_keys, orphan_rows)")
 
 
-def fact_dimension_orphans_sql(start: str, end: str) -> str:
+def fact_dimension_orphans_sql(start: str | None = None, end: str | None = None) -> str:
+    """Same result in DuckDB; without dates, the whole landed day range."""
+    lo = f"DATE '{start}'" if start else "(SELECT min(source_day) FROM trip_records)"
+    hi = f"DATE '{end}'" if end else "(SELECT max(source_day) FROM trip_records)"
     return f"""
-WITH f AS (SELECT * FROM trip_records WHERE source_day BETWEEN DATE '{start}' AND DATE '{end}'),
+WITH w AS (SELECT {lo} AS lo, {hi} AS hi),
+f AS (SELECT t.* FROM trip_records t, w WHERE t.source_day BETWEEN w.lo AND w.hi),
 z AS (SELECT DISTINCT locationid FROM taxi_zones),
 k AS (
   SELECT date_trunc('minute', tpep_pickup_datetime) AS pt, date_trunc('minute', tpep_dropoff_datetime) AS dt_,
-         payment_type, TRY_CAST(trunc(ratecodeid) AS INTEGER) AS rc, pulocationid, dolocationid FROM f)
+         payment_type, TRY_CAST(trunc(ratecodeid) AS INTEGER) AS rc, pulocationid, dolocationid,
+         CAST(w.lo AS TIMESTAMP) AS t0, CAST(w.hi AS TIMESTAMP) + INTERVAL 1 DAY AS t1 FROM f, w)
 SELECT 'pickup_time' AS dimension, count(*) FILTER (WHERE pt IS NULL) AS null_keys,
-       count(*) FILTER (WHERE pt < TIMESTAMP '{start}' OR pt >= DATE '{end}' + INTERVAL 1 DAY) AS orphan_rows FROM k
-UNION ALL SELECT 'dropoff_time', count(*) FILTER (WHERE dt_ IS NULL),
-       count(*) FILTER (WHERE dt_ < TIMESTAMP '{start}' OR dt_ >= DATE '{end}' + INTERVAL 1 DAY) FROM k
+       count(*) FILTER (WHERE pt < t0 OR pt >= t1) AS orphan_rows FROM k
+UNION ALL SELECT 'dropoff_time', count(*) FILTER (WHERE dt_ IS NULL), count(*) FILTER (WHERE dt_ < t0 OR dt_ >= t1) FROM k
 UNION ALL SELECT 'payment', count(*) FILTER (WHERE payment_type IS NULL),
        count(*) FILTER (WHERE payment_type NOT BETWEEN 1 AND 6) FROM k
 UNION ALL SELECT 'ratecode', count(*) FILTER (WHERE rc IS NULL), count(*) FILTER (WHERE rc NOT BETWEEN 1 AND 6) FROM k
@@ -302,6 +306,9 @@ UNION ALL SELECT 'dropoff_location', count(*) FILTER (WHERE dolocationid IS NULL
 """
 
 
+FACT_DIMENSION_ORPHANS_SQL = fact_dimension_orphans_sql()
+
+
 def zone_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone names that, ignoring case and outer spaces, belong to several ids."""
     zones = read_source_table(spark, tables_dir, "taxi_zones").where(F.col("zone").isNotNull())

@@ -463,9 +463,12 @@ def demand_gaps(spark: SparkSession, tables_dir: str, first=None, last=None) ->
     return spine.join(busy, "Date", "left_anti").select(minute_key("Date").alias("timeid"), F.col("Date").alias("minute_start"))
 
 
-def demand_gaps_sql(first: str, last: str) -> str:
+def demand_gaps_sql(first: str | None = None, last: str | None = None) -> str:
+    """Same result in DuckDB; without dates, the first to the last landed day."""
+    lo = f"TIMESTAMP '{first} 00:00:00'" if first else "CAST((SELECT min(source_day) FROM trip_records) AS TIMESTAMP)"
+    hi = f"TIMESTAMP '{last} 00:00:00'" if last else "CAST((SELECT max(source_day) FROM trip_records) AS TIMESTAMP)"
     return f"""
-WITH s AS (SELECT unnest(generate_series(TIMESTAMP '{first} 00:00:00', TIMESTAMP '{last} 23:59:00', INTERVAL 1 MINUTE)) AS m),
+WITH s AS (SELECT unnest(generate_series({lo}, {hi} + INTERVAL 1439 MINUTE, INTERVAL 1 MINUTE)) AS m),
 b AS (SELECT DISTINCT date_trunc('minute', tpep_pickup_datetime) AS m FROM trip_records)
 SELECT (year(m) * 100000000 + month(m) * 1000000 + day(m) * 10000 + hour(m) * 100 + minute(m))::BIGINT AS timeid,
        m AS minute_start
@@ -473,6 +476,23 @@ FROM s WHERE m NOT IN (SELECT m FROM b WHERE m IS NOT NULL)
 """
 
 
+DEMAND_GAPS_SQL = demand_gaps_sql()
+
+# The time dimension of the earliest requested batch run, shifted back its
+# data_year_offset in calendar years.
+DIM_TIME_SQL = """
+WITH r AS (SELECT start_date - coalesce(data_year_offset, 0) * INTERVAL 1 YEAR AS s,
+                  end_date - coalesce(data_year_offset, 0) * INTERVAL 1 YEAR AS e
+           FROM run_requests WHERE mode = 'batch' ORDER BY requested_at, run_id LIMIT 1),
+m AS (SELECT unnest(generate_series(CAST((SELECT s FROM r) AS TIMESTAMP),
+                                    CAST((SELECT e FROM r) AS TIMESTAMP) + INTERVAL 1439 MINUTE, INTERVAL 1 MINUTE)) AS d)
+SELECT (year(d) * 100000000 + month(d) * 1000000 + day(d) * 10000 + hour(d) * 100 + minute(d))::BIGINT AS timeid,
+       d AS "Date", day(d)::INT AS dayofmonth, weekofyear(d)::INT AS weekofyear, month(d)::INT AS month,
+       year(d)::INT AS year, hour(d)::INT AS hour, minute(d)::INT AS minute
+FROM m
+"""
+
+
 def publish_views(spark: SparkSession, tables_dir: str) -> list[str]:
     """Register the star schema over the raw tables as temporary views:
     ``facttrip``, ``dimlocation``, ``dimpayment``, ``dimratecode`` and
