@@ -186,16 +186,45 @@ def land_range_shifted(
 
 
 def landing_summary(statuses: DataFrame, days: DataFrame) -> DataFrame:
-    """Files landed per requested day and a total row (target_day null);
-    days without files count as processed with zero files."""
-    per_day = days.select("target_day").join(
+    """Report of one landing call: per requested day, 1 processed day and
+    the distinct files landed; then a total row (target_day null). Days
+    without files count as processed with zero files."""
+    landed = (
         statuses.where(F.col("status") == "success")
         .groupBy("target_day")
-        .agg(F.count_distinct("name").alias("files_landed")),
+        .agg(F.count_distinct("name").alias("_files"))
+    )
+    per_day = days.select("target_day").distinct().join(landed, "target_day", "left").select(
         "target_day",
-        "left",
-    ).select("target_day", F.coalesce("files_landed", F.lit(0)).cast("long").alias("files_landed"))
+        F.lit(1).cast("long").alias("days_processed"),
+        F.coalesce("_files", F.lit(0)).cast("long").alias("files_landed"),
+    )
     total = per_day.agg(
-        F.lit(None).cast("date").alias("target_day"), F.sum("files_landed").cast("long").alias("files_landed")
+        F.lit(None).cast("date").alias("target_day"),
+        F.count(F.lit(1)).cast("long").alias("days_processed"),
+        F.coalesce(F.sum("files_landed"), F.lit(0)).cast("long").alias("files_landed"),
     )
     return per_day.unionByName(total)
+
+
+def resume_runs(
+    spark: SparkSession,
+    runs: DataFrame,
+    listing: DataFrame,
+    copy_log: DataFrame,
+    landing_root: str,
+    fetcher,
+    status_path: str,
+    concurrency: int = 10,
+) -> DataFrame:
+    """Restart landing after a stop: copy only the files of each run's
+    requested days that no run has landed yet, and return their statuses.
+
+    Files already landed are not touched. After these statuses join the
+    copy log, a second restart finds nothing to copy.
+    """
+    from tripyard.plans.landing_audit import expand_run_days, pending_files
+
+    pending = pending_files(expand_run_days(runs), listing, copy_log)
+    manifest = pending.select("target_day", "source_day", "name", "uri").dropDuplicates(["target_day", "name"])
+    return copy_files(manifest, landing_root, fetcher, status_path, concurrency)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.codes import cast_code
 from tripyard.functions.timekeys import seconds_between, truncate_ntz, validate_window
 from tripyard.operators.lookup import bounded_broadcast
+from tripyard.session import new_run_dir
 from tripyard.sources.tables import read_source_table
 
 PICKUP = "tpep_pickup_datetime"
@@ -200,16 +201,16 @@ def check_trips(
 def trip_quality_check(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Quarantined trip rows with the rules each breaks.
 
-    With ``output_path`` the clean and quarantined rows are written there
-    (see :func:`check_trips`); without it the check runs as a plain query.
+    Clean and quarantined rows are written to ``output_path`` (default: a
+    new folder under the shared folder) in one pass, see
+    :func:`check_trips`; the quarantined rows are read back from there.
     """
     trips = _trips(spark, tables_dir)
     zones = read_source_table(spark, tables_dir, "taxi_zones")
-    if output_path is not None:
-        _, quarantine = check_trips(spark, trips, zones, output_path)
-        return quarantine.select(*QUARANTINE_COLUMNS)
-    zone_ids = bounded_broadcast(zones.select("locationid").distinct())
-    return quality_reasons(trips, zone_ids).where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS)
+    if output_path is None:
+        output_path = new_run_dir(spark, "trip-quality")
+    _, quarantine = check_trips(spark, trips, zones, output_path)
+    return quarantine.select(*QUARANTINE_COLUMNS)
 
 
 TRIP_QUALITY_CHECK_SQL = """
