@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripyard.functions.codes import PAYMENT_TYPES, RATE_CODES, cast_code
 from tripyard.functions.timekeys import (
@@ -41,14 +40,23 @@ TRIP_ID_DAY_FACTOR = 10_000_000_000
 # ---------------------------------------------------------------- dimensions
 
 
+def _code_table(spark: SparkSession, rows: list[tuple], names: tuple[str, str], types: tuple[str, str]) -> DataFrame:
+    """A small literal table generated in the JVM, so the optimizer knows its
+    size and broadcasts it in joins."""
+    structs = [
+        F.struct(F.lit(a).cast(types[0]).alias(names[0]), F.lit(b).cast(types[1]).alias(names[1])) for a, b in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def dim_payment_frame(spark: SparkSession) -> DataFrame:
-    schema = StructType([StructField("paymenttype", StringType(), False), StructField("paymenttypeid", LongType(), False)])
-    return spark.createDataFrame([(label, code) for code, label in PAYMENT_TYPES], schema)
+    return _code_table(
+        spark, [(label, code) for code, label in PAYMENT_TYPES], ("paymenttype", "paymenttypeid"), ("string", "long")
+    )
 
 
 def dim_ratecode_frame(spark: SparkSession) -> DataFrame:
-    schema = StructType([StructField("ratecodeid", LongType(), False), StructField("ratedescription", StringType(), False)])
-    return spark.createDataFrame([(code, label) for code, label in RATE_CODES], schema)
+    return _code_table(spark, RATE_CODES, ("ratecodeid", "ratedescription"), ("long", "string"))
 
 
 def dim_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
