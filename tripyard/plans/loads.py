@@ -124,7 +124,7 @@ def load_trip_facts(
     bronze = read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing)
     fact = trip_fact(bronze)
     ensure_namespace(spark, _namespace_of(table))
-    write_table(spark, fact, table, mode=mode, partition_by=["source_day"], days=days)
+    write_table(spark, fact, table, mode=mode, partition_by=["source_day"], days=days, source=bronze)
     return spark.table(table).select(*FACT_COLUMNS)
 
 

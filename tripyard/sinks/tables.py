@@ -82,19 +82,23 @@ def replace_partitions(
     table: str,
     partition_col: str,
     days: list[dt.date],
+    source: DataFrame | None = None,
 ) -> None:
     """Replace exactly the partitions ``days`` of ``table`` in one write.
 
     Dynamic partition overwrite rewrites the partitions present in ``df`` and
     leaves every other partition alone; partitions of ``days`` that ``df``
     has no rows for are dropped so that no stale rows of a reloaded day stay.
+    ``source`` is a cheaper frame with the same partition values (the raw
+    scan ``df`` was derived from), used to find the days present.
     """
     ordered = _in_table_order(spark, df, table)
     with _partition_mode(spark, "dynamic"):
         ordered.write.insertInto(table, overwrite=True)
     present = {
         r[0]
-        for r in ordered.select(partition_col)
+        for r in (source if source is not None else ordered)
+        .select(partition_col)
         .where(F.col(partition_col).isin(list(days)))
         .distinct()
         .collect()
@@ -121,6 +125,7 @@ def write_table(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     days: list[dt.date] | None = None,
+    source: DataFrame | None = None,
 ) -> None:
     """Create the table if absent, then append, overwrite or replace days."""
     ensure_table(spark, df, table, fmt=fmt, partition_by=partition_by)
@@ -131,6 +136,6 @@ def write_table(
     elif mode == "replace_days":
         if not partition_by or days is None:
             raise ValueError("replace_days needs a partition column and the days")
-        replace_partitions(spark, df, table, partition_by[0], days)
+        replace_partitions(spark, df, table, partition_by[0], days, source)
     else:
         raise ValueError(f"unknown write mode {mode!r}")
