@@ -4,17 +4,17 @@ Edges stay distributed; the rank vector has one row per node and is
 broadcast into each step after the node count is checked against a bound.
 Dangling nodes (no out-weight) spread their rank evenly over all nodes.
 Each step's ranks are checkpointed to the shared checkpoint folder, which
-cuts the lineage; the change between steps decides convergence.
+cuts the lineage; the change over a few steps decides convergence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.session import ensure_checkpoint_dir
 
-MAX_BROADCAST_NODES = 5_000_000
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def pagerank(
@@ -23,14 +23,16 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iter: int = 400,
+    check_every: int = 2,
 ) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst, weight)`` -> ``(node, rank)``.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) w(u,v) / W(u)
     + sum over dangling u of rank(u) / N). Edges touching unknown nodes are
-    dropped. Stops when the L1 change of a step is below ``tol`` or after
-    ``max_iter`` steps. Each step's ranks are checkpointed, so a step reads
-    the previous one from storage instead of recomputing the chain.
+    dropped. Stops when the L1 change over ``check_every`` steps is below
+    ``tol`` or after ``max_iter`` steps. Each step is one job: it reads the
+    previous ranks once (a window over the N ranks supplies the dangling
+    mass) and checkpoints the new ones, so no step repeats earlier work.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -51,30 +53,35 @@ def pagerank(
     transitions = (
         e.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
     )
-    has_out = out_weight.select(F.col("src").alias("node")).checkpoint()
-
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    anchor = ranks
     teleport = (1.0 - damping) / n
-    for _ in range(max_iter):
-        r = F.broadcast(ranks)
+    everything = Window.partitionBy()
+    for step in range(1, max_iter + 1):
         contrib = (
-            transitions.join(r.withColumnRenamed("node", "src"), "src")
+            transitions.join(F.broadcast(ranks).withColumnRenamed("node", "src"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         )
-        dangling = r.join(F.broadcast(has_out), "node", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))
-        ).scalar()
-        updated = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+        # Ranks sum to 1 and every node with out-edges passes all of its rank
+        # on, so the rank held by dangling nodes is 1 minus what flowed.
+        flowed = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").withColumn(
+            "_in", F.coalesce("_in", F.lit(0.0))
+        )
+        ranks = flowed.select(
             "node",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+            (
+                F.lit(teleport)
+                + F.lit(damping) * (F.col("_in") + (F.lit(1.0) - F.sum("_in").over(everything)) / F.lit(n))
+            ).alias("rank"),
         ).checkpoint()
-        delta = (
-            updated.join(ranks.withColumnRenamed("rank", "_old"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
-        )
-        ranks = updated
-        if delta is not None and delta < tol:
-            break
+        if step % check_every == 0 or step == max_iter:
+            delta = (
+                ranks.join(anchor.withColumnRenamed("rank", "_old"), "node")
+                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
+                .first()[0]
+            )
+            anchor = ranks
+            if delta is not None and delta < tol:
+                break
     return ranks
