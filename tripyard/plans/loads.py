@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -21,9 +22,11 @@ from tripyard.plans.star import (
     FACT_COLUMNS,
     dim_payment_frame,
     dim_ratecode_frame,
+    file_offsets,
     time_dimension,
     trip_fact,
     window_minutes,
+    with_file_position,
 )
 from tripyard.sinks.tables import ensure_namespace, ensure_table, recreate_table, write_table
 from tripyard.sources.files import read_csv_raw, read_csv_typed, read_day_range
@@ -122,9 +125,15 @@ def load_trip_facts(
     """
     days = shifted_days(start, end, year_offset)
     bronze = read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing)
-    fact = trip_fact(bronze)
-    ensure_namespace(spark, _namespace_of(table))
-    write_table(spark, fact, table, mode=mode, partition_by=["source_day"], days=days, source=bronze)
+    # One row per file: computed once, then used for the id offsets and to
+    # tell which days have rows, so the window is scanned twice in all.
+    offsets = file_offsets(with_file_position(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fact = trip_fact(bronze, offsets=offsets)
+        ensure_namespace(spark, _namespace_of(table))
+        write_table(spark, fact, table, mode=mode, partition_by=["source_day"], days=days, source=offsets)
+    finally:
+        offsets.unpersist()
     return spark.table(table).select(*FACT_COLUMNS)
 
 

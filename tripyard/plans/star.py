@@ -231,21 +231,29 @@ def with_file_position(df: DataFrame) -> DataFrame:
     return df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
 
 
-def with_trip_ids(df: DataFrame, day_col: str = "source_day", id_col: str = "tripid") -> DataFrame:
-    """Add a trip id unique across every load: ``yyyyMMdd(day) * 10^10 +
-    offset of the file within the day + row index in the file``.
+def file_offsets(df: DataFrame, day_col: str = "source_day") -> DataFrame:
+    """One row per (day, file): the id offset of the file within its day.
 
     Files of a day are ordered by path; each gets the span of rows of the
-    files before it. Ids depend only on a day's files, so reloading a day
-    reproduces them and other days keep theirs. The per-file table (one row
-    per file) is broadcast after a size check; rows are never sorted or
-    gathered per day.
+    files before it. Built from the file positions alone.
     """
     spans = df.groupBy(day_col, "_file").agg((F.max("_row") + 1).alias("_span"))
     before = Window.partitionBy(day_col).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(
-        day_col, "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset")
-    )
+    return spans.select(day_col, "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset"))
+
+
+def with_trip_ids(
+    df: DataFrame, day_col: str = "source_day", id_col: str = "tripid", offsets: DataFrame | None = None
+) -> DataFrame:
+    """Add a trip id unique across every load: ``yyyyMMdd(day) * 10^10 +
+    offset of the file within the day + row index in the file``.
+
+    Ids depend only on a day's files, so reloading a day reproduces them and
+    other days keep theirs. The per-file offsets (one row per file) are
+    broadcast after a size check; rows are never sorted or gathered per day.
+    """
+    if offsets is None:
+        offsets = file_offsets(df, day_col)
     joined = df.join(bounded_broadcast(offsets), [day_col, "_file"], "left")
     day_key = F.date_format(F.col(day_col), "yyyyMMdd").cast("long")
     return joined.withColumn(
@@ -253,16 +261,18 @@ def with_trip_ids(df: DataFrame, day_col: str = "source_day", id_col: str = "tri
     ).drop("_offset")
 
 
-def trip_fact(bronze: DataFrame, ids: str = "file_position") -> DataFrame:
+def trip_fact(bronze: DataFrame, ids: str = "file_position", offsets: DataFrame | None = None) -> DataFrame:
     """Fact rows from a bronze scan: rate code recast to int (truncating;
     NaN and out-of-range become null), ``tripid`` and the two minute keys.
 
     ``ids='file_position'`` (default) gives ids stable across reloads and
-    needs ``bronze`` to be a direct file scan; ``'monotonic'`` uses
-    ``monotonically_increasing_id()``, unique only within one run.
+    needs ``bronze`` to be a direct file scan (``offsets``, from
+    :func:`file_offsets` over the same scan, may be passed in to reuse a
+    materialised copy); ``'monotonic'`` uses ``monotonically_increasing_id()``,
+    unique only within one run.
     """
     if ids == "file_position":
-        base = with_trip_ids(with_file_position(bronze))
+        base = with_trip_ids(with_file_position(bronze), offsets=offsets)
     elif ids == "monotonic":
         base = bronze.withColumn("tripid", F.monotonically_increasing_id())
     else:

@@ -14,20 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripyard.plans.star import FACT_COLUMNS, PICKUP, TRIP_ID_DAY_FACTOR, DROPOFF
-from tripyard.streaming.batches import BATCH_COL, batch_folder, read_batches
+from pyspark.errors import AnalysisException
+
 from tripyard.functions.codes import cast_code
 from tripyard.functions.timekeys import minute_key
-from tripyard.operators.lookup import bounded_broadcast
-from pyspark.sql import Window
+from tripyard.plans.star import DROPOFF, FACT_COLUMNS, PICKUP, TRIP_ID_DAY_FACTOR, file_offsets, with_trip_ids
+from tripyard.streaming.batches import BATCH_COL, batch_folder, read_batches
 
 
 def _ids_for_batch(batch: DataFrame, sink_path: str, batch_id: int, spark: SparkSession) -> DataFrame:
-    spans = batch.groupBy("source_day", "_file").agg((F.max("_row") + 1).alias("_span"))
-    before = Window.partitionBy("source_day").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(
-        "source_day", "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset")
-    )
+    """Trip ids as in the batch load; a day already written by earlier
+    batches continues after the largest id those batches gave it."""
+    offsets = file_offsets(batch)
     day_key = F.date_format(F.col("source_day"), "yyyyMMdd").cast("long")
     try:
         earlier = (
@@ -37,14 +35,13 @@ def _ids_for_batch(batch: DataFrame, sink_path: str, batch_id: int, spark: Spark
             .groupBy("source_day")
             .agg((F.max(F.col("tripid") - day_key * F.lit(TRIP_ID_DAY_FACTOR)) + 1).alias("_base"))
         )
-        offsets = offsets.join(earlier, "source_day", "left").withColumn(
-            "_offset", F.col("_offset") + F.coalesce("_base", F.lit(0))
-        ).drop("_base")
-    except Exception as exc:
+        offsets = offsets.join(earlier, "source_day", "left").select(
+            "source_day", "_file", (F.col("_offset") + F.coalesce("_base", F.lit(0))).alias("_offset")
+        )
+    except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-    joined = batch.join(bounded_broadcast(offsets), ["source_day", "_file"], "left")
-    return joined.withColumn("tripid", day_key * F.lit(TRIP_ID_DAY_FACTOR) + F.col("_offset") + F.col("_row"))
+    return with_trip_ids(batch, offsets=offsets)
 
 
 def start_trip_fact_stream(
