@@ -26,19 +26,24 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate data.
 
-    Jobs write intermediate tables, stream checkpoints and lineage cuts
-    there, never to a machine-local folder. The setting is read from the
-    session; it must be set by whoever starts the application.
+    It is the folder named by ``spark.checkpoint.dir``; jobs write
+    intermediate tables, stream checkpoints and lineage cuts there, never to
+    a machine-local folder. When the setting is absent, a ``_shared`` folder
+    inside the catalog's warehouse (``spark.sql.warehouse.dir``, shared
+    storage on a cluster) is used instead.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        value = f"{warehouse.rstrip('/')}/_shared"
     return value.rstrip("/")
 
 
