@@ -10,12 +10,14 @@ from tripyard.sources.files import (
     read_table,
 )
 from tripyard.sources.jdbc import read_jdbc
+from tripyard.sources.listing import list_source_days, source_folder
 from tripyard.sources.tables import SourceTables, read_source_table
 
 __all__ = [
     "SourceTables",
     "day_folder",
     "generate_range",
+    "list_source_days",
     "path_exists",
     "read_csv_raw",
     "read_csv_typed",
@@ -23,4 +25,5 @@ __all__ = [
     "read_jdbc",
     "read_source_table",
     "read_table",
+    "source_folder",
 ]
