@@ -110,3 +110,12 @@ def test_read_day_range_missing_folder(spark, tmp_path):
     assert read_day_range(spark, str(root), "2026-01-29", "2026-01-30", year_offset=2).count() == 2
     with pytest.raises(ValueError):
         read_day_range(spark, str(root), "2024-01-31", "2024-01-29")
+
+
+def test_day_paths(spark):
+    days = plan_days(spark, "2026-03-07", "2026-03-07", 2)
+    from tripyard.plans.ingest import with_day_paths
+
+    row = with_day_paths(days, "https://host/trips/", "s3a://bronze/trips").first()
+    assert row.source_dir == "https://host/trips/year=2024/month=3/day=7"
+    assert row.target_dir == "s3a://bronze/trips/2026/03/07"

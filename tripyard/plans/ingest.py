@@ -49,6 +49,24 @@ def plan_days(
     )
 
 
+def with_day_paths(days: DataFrame, source_root: str, landing_root: str) -> DataFrame:
+    """Add ``source_dir`` (``year=Y/month=M/day=D``, unpadded) and
+    ``target_dir`` (``YYYY/MM/DD``, zero-padded) to a day plan."""
+    src = source_root.rstrip("/")
+    dst = landing_root.rstrip("/")
+    return days.withColumns(
+        {
+            "source_dir": F.format_string(
+                f"{src}/year=%d/month=%d/day=%d",
+                F.year("source_day"),
+                F.month("source_day"),
+                F.dayofmonth("source_day"),
+            ),
+            "target_dir": F.concat(F.lit(dst + "/"), F.date_format("target_day", "yyyy/MM/dd")),
+        }
+    )
+
+
 def build_manifest(days: DataFrame, listing: DataFrame) -> DataFrame:
     """Files to copy: the .parquet entries listed for each day's source day,
     one per name (a name listed twice is copied once)."""

@@ -168,3 +168,40 @@ def csv_to_table(spark: SparkSession, csv_path: str, table: str, location: str |
     ensure_namespace(spark, _namespace_of(table), location)
     recreate_table(spark, read_csv_raw(spark, csv_path), table)
     return spark.table(table)
+
+
+def run_request(
+    spark: SparkSession,
+    request: dict,
+    listing: DataFrame,
+    fetcher,
+    landing_root: str,
+    status_path: str,
+    zones_csv: str,
+    namespace: str,
+) -> DataFrame:
+    """Execute one landing run request (a ``run_requests`` row as a dict).
+
+    A daily request runs :func:`daily_increment` for its run date; a batch
+    request lands its range from the source days ``data_year_offset`` years
+    earlier, filed under the requested dates, with ``concurrency`` days in
+    flight, and returns the copy statuses.
+    """
+    mode = request.get("mode")
+    if mode == "daily":
+        return daily_increment(
+            spark, request["run_date"], listing, fetcher, landing_root, status_path, zones_csv, namespace
+        )
+    if mode == "batch":
+        return ingest.land_range_shifted(
+            spark,
+            listing,
+            request["start_date"],
+            request["end_date"],
+            request.get("data_year_offset") or 0,
+            landing_root,
+            fetcher,
+            status_path,
+            request.get("concurrency") or 10,
+        )
+    raise ValueError(f"unknown run mode {mode!r}")
