@@ -1,7 +1,9 @@
-"""Idempotent per-batch sink shared by the streaming jobs."""
+"""Idempotent per-batch sink and start-up settings shared by the streaming jobs."""
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,3 +31,23 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The row of the latest batch for every key (update-mode results)."""
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH_COL)
+
+
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query fixes its shuffle (state) partitions at its first
+    start and keeps them in its checkpoint; the session setting is changed
+    only while the query starts.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripyard.streaming.batches import latest_per_key, read_batches, write_batch
+from tripyard.streaming.batches import latest_per_key, read_batches, state_partitions, write_batch
 
 
 def start_copy_monitor(
@@ -25,6 +25,7 @@ def start_copy_monitor(
     sink_path: str,
     checkpoint: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     log = spark.readStream.schema(schema).parquet(log_root)
     success = F.col("status") == "success"
@@ -43,7 +44,8 @@ def start_copy_monitor(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def copy_monitor_result(spark: SparkSession, sink_path: str) -> DataFrame:

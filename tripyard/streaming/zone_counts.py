@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripyard.functions.timekeys import ntz_as_utc_instant, utc_instant_as_ntz
-from tripyard.streaming.batches import latest_per_key, read_batches, write_batch
+from tripyard.streaming.batches import latest_per_key, read_batches, state_partitions, write_batch
 
 PICKUP = "tpep_pickup_datetime"
 LATE_DAYS = 4
@@ -42,6 +42,7 @@ def start_zone_counts(
     sink_path: str,
     checkpoint: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     files = spark.readStream.schema(schema).parquet(f"{landing_root.rstrip('/')}/*/*/*/")
     counts = (
@@ -63,7 +64,8 @@ def start_zone_counts(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def zone_counts_result(spark: SparkSession, sink_path: str) -> DataFrame:
