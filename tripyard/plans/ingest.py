@@ -3,7 +3,7 @@
 The work is a manifest DataFrame with one row per file to copy; executors
 copy the files of their partition and return one status row each, so the
 copy scales with the cluster instead of one process. The number of
-partitions bounds the days in flight. Each file is written under a
+partitions bounds the files (and so the days) in flight. Each file is written under a
 temporary name and then renamed over the target, so a retried task
 replaces, never corrupts, an earlier copy. Statuses are written once to a
 status folder and read back, so later actions never repeat the copies.
@@ -135,15 +135,17 @@ def copy_files(
 ) -> DataFrame:
     """Copy every manifest file and return the statuses written to ``status_path``.
 
-    ``concurrency`` is the number of partitions; files of one target day
-    stay in one partition, so it bounds the days in flight. A failed or
-    timed-out file gets its status and the others carry on.
+    ``concurrency`` is the number of partitions. Each task copies one file
+    at a time, so at most ``concurrency`` files, and therefore days, are in
+    flight; files are spread by (day, name), so a day holding most of the
+    files is copied by every task instead of one. A failed or timed-out
+    file gets its status and the others carry on.
     """
     if concurrency < 1:
         raise ValueError("concurrency must be >= 1")
     spark = manifest.sparkSession
     ship_package(spark)
-    statuses = manifest.repartition(concurrency, "target_day").mapInPandas(
+    statuses = manifest.repartition(concurrency, "target_day", "name").mapInPandas(
         _copy_partition(landing_root, fetcher), STATUS_SCHEMA
     )
     statuses.write.mode("overwrite").parquet(status_path)
