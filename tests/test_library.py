@@ -10,7 +10,7 @@ from tripyard.functions.timekeys import seconds_between, truncate_ntz
 from tripyard.operators.ranking import rank_desc_bounded
 from tripyard.plans.ingest import plan_days
 from tripyard.sinks import append_table, ensure_namespace, ensure_table, overwrite_table, recreate_table, replace_partitions, write_csv
-from tripyard.sources import read_csv_raw, read_day_range
+from tripyard.sources import read_csv_raw, read_day_range, read_source_table
 
 
 def test_minute_key_ignores_session_time_zone(spark):
@@ -119,3 +119,17 @@ def test_day_paths(spark):
     row = with_day_paths(days, "https://host/trips/", "s3a://bronze/trips").first()
     assert row.source_dir == "https://host/trips/year=2024/month=3/day=7"
     assert row.target_dir == "s3a://bronze/trips/2026/03/07"
+
+
+def test_fact_load_takes_lineage_from_paths(spark, sf001, tmp_path):
+    from tripyard.plans import loads
+
+    trips = read_source_table(spark, sf001, "trip_records").where("source_day = DATE'2032-01-05'")
+    expected = trips.count()
+    # files without lineage columns, as a source would deliver them
+    trips.drop("source_day", "source_file").coalesce(1).write.parquet(str(tmp_path / "bronze" / "2032" / "01" / "05"))
+    ensure_namespace(spark, "lineage", str(tmp_path / "ns"))
+    got = loads.load_trip_facts(spark, str(tmp_path / "bronze"), "lineage.facttrip", "2032-01-05", "2032-01-05")
+    rows = got.select("source_day", "source_file").distinct().collect()
+    assert got.count() == expected
+    assert len(rows) == 1 and rows[0].source_day == dt.date(2032, 1, 5) and rows[0].source_file.endswith(".parquet")

@@ -112,3 +112,12 @@ def test_sql_query_binds_parameters(spark, sf001):
     expected = sql_frame(sf001, "SELECT count(*) AS n FROM trip_records WHERE source_day BETWEEN '2032-01-01' AND '2032-01-07'")
     assert got.n == expected.n[0]
     assert star.sql_query(spark, sf001).count() > 0
+
+
+def test_monotonic_ids_are_unique(spark, sf001):
+    from tripyard.sources.tables import read_source_table
+
+    fact = star.trip_fact(read_source_table(spark, sf001, "trip_records").repartition(5), ids="monotonic")
+    assert fact.select("tripid").distinct().count() == fact.count()
+    with pytest.raises(ValueError):
+        star.trip_fact(read_source_table(spark, sf001, "trip_records"), ids="random")

@@ -27,6 +27,7 @@ from tripyard.plans.star import (
     trip_fact,
     window_minutes,
     with_file_position,
+    with_lineage,
 )
 from tripyard.sinks.tables import ensure_namespace, ensure_table, recreate_table, write_table
 from tripyard.sources.files import read_csv_raw, read_csv_typed, read_day_range
@@ -124,7 +125,7 @@ def load_trip_facts(
     Returns the table's rows.
     """
     days = shifted_days(start, end, year_offset)
-    bronze = read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing)
+    bronze = with_lineage(read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing))
     # One row per file: computed once, then used for the id offsets and to
     # tell which days have rows, so the window is scanned twice in all.
     offsets = file_offsets(with_file_position(bronze)).persist(StorageLevel.MEMORY_AND_DISK)

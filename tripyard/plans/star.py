@@ -225,6 +225,27 @@ FACT_SOURCE_COLUMNS = [
 FACT_COLUMNS = FACT_SOURCE_COLUMNS + ["tripid", "tpep_pickup_datetime_minute", "tpep_dropoff_datetime_minute"]
 
 
+def with_lineage(df: DataFrame) -> DataFrame:
+    """Add ``source_day`` and ``source_file`` from each row's file path
+    (``.../YYYY/MM/DD/<name>``) when the files do not carry them.
+
+    Must be applied directly to a file scan; folders read with recursive
+    lookup yield no partition columns, so the day comes from the path.
+    """
+    path = F.col("_metadata.file_path")
+    parts = r"/(\d{4})/(\d{2})/(\d{2})/([^/]+)$"
+    added = {}
+    if "source_day" not in df.columns:
+        added["source_day"] = F.make_date(
+            F.regexp_extract(path, parts, 1).cast("int"),
+            F.regexp_extract(path, parts, 2).cast("int"),
+            F.regexp_extract(path, parts, 3).cast("int"),
+        )
+    if "source_file" not in df.columns:
+        added["source_file"] = F.regexp_extract(path, parts, 4)
+    return df.withColumns(added) if added else df
+
+
 def with_file_position(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row``: the Parquet file a row came from and its
     index inside it. Must be applied directly to a file scan."""
