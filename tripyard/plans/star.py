@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.codes import PAYMENT_TYPES, RATE_CODES, cast_code
 from tripyard.functions.timekeys import (
-    date_range_days,
     minute_key,
     shift_years_py,
     truncate_ntz,
