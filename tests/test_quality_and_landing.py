@@ -20,6 +20,7 @@ CASES = [
     (la.size_mismatches, la.SIZE_MISMATCHES_SQL),
     (la.missing_source_days, la.MISSING_SOURCE_DAYS_SQL),
     (la.late_file_reload_days, la.LATE_FILE_RELOAD_DAYS_SQL),
+    (la.landing_completeness, la.LANDING_COMPLETENESS_SQL),
 ]
 
 

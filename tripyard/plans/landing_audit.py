@@ -368,3 +368,46 @@ SELECT target_day, count(DISTINCT name) AS late_files, min(finished_at) AS first
 FROM a WHERE status = 'success' AND finished_at > (SELECT max(requested_at) FROM run_requests)
 GROUP BY 1
 """
+
+
+def landing_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed source day: the non-empty data files listed, those landed
+    by a successful copy (from any run), those still missing, and whether
+    the day is complete, so a fact load can skip or wait for incomplete days.
+    """
+    listing = _table(spark, tables_dir, "source_files")
+    listed = (
+        parquet_entries(listing).where(F.col("size_bytes") > 0).select("source_day", "name").distinct()
+    )
+    landed = (
+        attempts(_table(spark, tables_dir, "copy_log"))
+        .where(F.col("status") == "success")
+        .select("source_day", "name")
+        .distinct()
+        .withColumn("_landed", F.lit(1))
+    )
+    days = listing.select("source_day").distinct()
+    per_day = (
+        listed.join(landed, ["source_day", "name"], "left")
+        .groupBy("source_day")
+        .agg(F.count(F.lit(1)).alias("_listed"), F.count("_landed").alias("_landed"))
+    )
+    return days.join(per_day, "source_day", "left").select(
+        "source_day",
+        F.coalesce("_listed", F.lit(0)).cast("long").alias("listed_files"),
+        F.coalesce("_landed", F.lit(0)).cast("long").alias("landed_files"),
+        (F.coalesce("_listed", F.lit(0)) - F.coalesce("_landed", F.lit(0))).cast("long").alias("missing_files"),
+        (F.coalesce("_listed", F.lit(0)) == F.coalesce("_landed", F.lit(0))).alias("complete"),
+    )
+
+
+LANDING_COMPLETENESS_SQL = """
+WITH l AS (SELECT DISTINCT source_day, name FROM source_files WHERE suffix(name, '.parquet') AND size_bytes > 0),
+s AS (SELECT DISTINCT source_day, name FROM (SELECT DISTINCT ON (attempt_id) * FROM copy_log) WHERE status = 'success'),
+p AS (SELECT l.source_day, count(*) AS listed, count(s.name) AS landed
+      FROM l LEFT JOIN s USING (source_day, name) GROUP BY 1)
+SELECT d.source_day, coalesce(p.listed, 0)::BIGINT AS listed_files, coalesce(p.landed, 0)::BIGINT AS landed_files,
+       (coalesce(p.listed, 0) - coalesce(p.landed, 0))::BIGINT AS missing_files,
+       coalesce(p.listed, 0) = coalesce(p.landed, 0) AS complete
+FROM (SELECT DISTINCT source_day FROM source_files) d LEFT JOIN p USING (source_day)
+"""
