@@ -24,6 +24,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def existing_day_folders(spark: SparkSession, root: str, days: list[dt.date]) -> set[str]:
+    """The day folders of ``days`` that exist under ``root``.
+
+    One listing per month (``<root>/YYYY/MM/*``) instead of one call per day,
+    so a long backfill window costs few object-store requests.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found: set[str] = set()
+    for month in sorted({(d.year, d.month) for d in days}):
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{month[0]:04d}/{month[1]:02d}/*")
+        statuses = pattern.getFileSystem(conf).globStatus(pattern)
+        for status in statuses or []:
+            if status.isDirectory():
+                name = status.getPath().getName()
+                found.add(f"{root.rstrip('/')}/{month[0]:04d}/{month[1]:02d}/{name}")
+    wanted = {day_folder(root, d) for d in days}
+    return wanted & found
+
+
 def read_day_range(
     spark: SparkSession,
     root: str,
@@ -47,8 +67,10 @@ def read_day_range(
     if year_offset < 0:
         raise ValueError("year_offset must be >= 0")
     s, e = shift_years_py(s, year_offset), shift_years_py(e, year_offset)
-    paths = [day_folder(root, d) for d in date_range_days(s, e)]
-    present = [p for p in paths if path_exists(spark, p)]
+    days = date_range_days(s, e)
+    paths = [day_folder(root, d) for d in days]
+    existing = existing_day_folders(spark, root, days)
+    present = [p for p in paths if p in existing]
     missing = sorted(set(paths) - set(present))
     if missing and on_missing == "error":
         raise FileNotFoundError(f"{len(missing)} day folder(s) missing, first {missing[0]}")

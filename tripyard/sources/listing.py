@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.timekeys import date_range_days, validate_window
-from tripyard.sources.files import path_exists
 
 
 def source_folder(root: str, day) -> str:
@@ -22,12 +21,28 @@ def source_folder(root: str, day) -> str:
     return f"{root.rstrip('/')}/year={day.year}/month={day.month}/day={day.day}"
 
 
+def _existing_source_folders(spark: SparkSession, root: str, days) -> set[str]:
+    """Existing day folders, with one listing per month folder."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = root.rstrip("/")
+    found: set[str] = set()
+    for year, month in sorted({(d.year, d.month) for d in days}):
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/year={year}/month={month}/*")
+        for status in pattern.getFileSystem(conf).globStatus(pattern) or []:
+            if status.isDirectory():
+                found.add(f"{base}/year={year}/month={month}/{status.getPath().getName()}")
+    return found
+
+
 def list_source_days(spark: SparkSession, root: str, start, end) -> DataFrame:
     """Entries of the day folders start..end, one level deep; days whose
     folder does not exist are skipped."""
     s, e = validate_window(start, end)
-    folders = [source_folder(root, d) for d in date_range_days(s, e)]
-    present = [f for f in folders if path_exists(spark, f)]
+    days = date_range_days(s, e)
+    folders = [source_folder(root, d) for d in days]
+    existing = _existing_source_folders(spark, root, days)
+    present = [f for f in folders if f in existing]
     schema = "source_day date, name string, uri string, size_bytes bigint, listed_at timestamp_ntz"
     if not present:
         return spark.createDataFrame([], schema)
