@@ -47,3 +47,38 @@ def test_copy_monitor_survives_restart(spark, tmp_path):
     for day, (landed, failed, last) in expected.items():
         assert got[day][:2] == (landed, failed)
         assert (got[day][2] is None and last is None) or got[day][2] == last.to_pydatetime()
+
+
+def test_zone_counts_admit_late_rows_by_folder_rule(spark, tmp_path):
+    from tripyard.streaming import start_zone_counts, zone_counts_result
+
+    schema = "pulocationid long, tpep_pickup_datetime timestamp_ntz, source_day date"
+    d = dt.datetime
+    # made-up pickups: folder 2032-01-10 arrives first, then folder 2032-01-12
+    first = [
+        (1, d(2032, 1, 10, 8, 5), dt.date(2032, 1, 10)),
+        (1, d(2032, 1, 10, 8, 14), dt.date(2032, 1, 10)),
+        (2, d(2032, 1, 11, 23, 59), dt.date(2032, 1, 10)),  # early, under 2 days: counts
+        (2, d(2032, 1, 12, 0, 0), dt.date(2032, 1, 10)),  # exactly 2 days early: dropped
+    ]
+    second = [
+        (1, d(2032, 1, 8, 0, 0), dt.date(2032, 1, 12)),  # exactly 4 days late: counts
+        (1, d(2032, 1, 7, 23, 59), dt.date(2032, 1, 12)),  # over 4 days late: dropped
+        (3, d(2032, 1, 12, 9, 30), dt.date(2032, 1, 12)),
+        (3, d(2032, 1, 12, 9, 30), dt.date(2032, 1, 12)),  # repeated row counts twice
+    ]
+    landing, sink, ckpt = tmp_path / "landing", str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    struct = spark.createDataFrame([], schema).schema
+    for day, rows in (("2032/01/10", first), ("2032/01/12", second)):
+        spark.createDataFrame(rows, schema).write.parquet(str(landing / day))
+        start_zone_counts(spark, str(landing), struct, sink, ckpt, partitions=2).awaitTermination()
+    got = {(r.pulocationid, r.window_start): (r.window_end, r.pickups) for r in zone_counts_result(spark, sink).collect()}
+    q = dt.timedelta(minutes=15)
+    expected = {
+        (1, d(2032, 1, 10, 8, 0)): 2,
+        (2, d(2032, 1, 11, 23, 45)): 1,
+        (1, d(2032, 1, 8, 0, 0)): 1,
+        (3, d(2032, 1, 12, 9, 30)): 2,
+    }
+    assert {k: v[1] for k, v in got.items()} == expected
+    assert all(v[0] == k[1] + q for k, v in got.items())
