@@ -49,9 +49,10 @@ def _pipeline(numeric: list[str], label: str) -> Pipeline:
     )
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in categorical], outputCol="features")
     # Huber loss keeps the fit steady against the few trips with absurd
-    # durations or charges.
+    # durations or charges; a light L2 penalty keeps the 500-odd one-hot
+    # zone weights from overfitting short training windows.
     regression = LinearRegression(
-        featuresCol="features", labelCol=label, predictionCol="prediction", loss="huber", maxIter=100, regParam=0.0
+        featuresCol="features", labelCol=label, predictionCol="prediction", loss="huber", maxIter=100, regParam=0.01
     )
     return Pipeline(stages=[encoder, assembler, regression])
 
