@@ -13,7 +13,7 @@ def zone_flow_rank(
     spark: SparkSession,
     tables_dir: str,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-12,
     max_iter: int = 400,
 ) -> DataFrame:
     """Stationary PageRank of the zones, edges weighted by trips.
