@@ -35,3 +35,33 @@ def test_list_and_land_local_source_tree(spark, tmp_path):
         (dt.date(2024, 3, 9), "trips_b.parquet", "success", 1024),
     ]
     assert (tmp_path / "bronze" / "2024" / "03" / "09" / "trips_b.parquet").read_bytes() == bytes(range(256)) * 4
+
+
+def test_http_fetcher_lands_and_reports_failures(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tripyard.sources.fetch import HttpFetcher
+
+    src = tmp_path / "served"
+    src.mkdir()
+    (src / "ok.parquet").write_bytes(b"x" * 4096)
+    # a made-up listing: one file that exists and one that does not
+    listing = spark.createDataFrame(
+        [
+            (dt.date(2024, 5, 1), "ok.parquet", f"file://{src}/ok.parquet", 4096, dt.datetime(2024, 5, 2)),
+            (dt.date(2024, 5, 1), "gone.parquet", f"file://{src}/gone.parquet", 10, dt.datetime(2024, 5, 2)),
+        ],
+        "source_day date, name string, uri string, size_bytes long, listed_at timestamp_ntz",
+    )
+    got = {
+        r.name: r
+        for r in ingest.land_day(
+            spark, listing, "2024-05-01", str(tmp_path / "bronze"), HttpFetcher(timeout=5), str(tmp_path / "status")
+        ).collect()
+    }
+    assert got["ok.parquet"].status == "success" and got["ok.parquet"].size_bytes == 4096
+    assert got["gone.parquet"].status == "failed" and got["gone.parquet"].error
+    assert (tmp_path / "bronze" / "2024" / "05" / "01" / "ok.parquet").read_bytes() == b"x" * 4096
+    assert not (tmp_path / "bronze" / "2024" / "05" / "01" / "gone.parquet").exists()
+    leftovers = [p.name for p in (tmp_path / "bronze" / "2024" / "05" / "01").iterdir() if p.name.endswith(".inprogress")]
+    assert leftovers == []
