@@ -38,8 +38,6 @@ def test_list_and_land_local_source_tree(spark, tmp_path):
 
 
 def test_http_fetcher_lands_and_reports_failures(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     from tripyard.sources.fetch import HttpFetcher
 
     src = tmp_path / "served"
