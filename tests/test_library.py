@@ -133,3 +133,13 @@ def test_fact_load_takes_lineage_from_paths(spark, sf001, tmp_path):
     rows = got.select("source_day", "source_file").distinct().collect()
     assert got.count() == expected
     assert len(rows) == 1 and rows[0].source_day == dt.date(2032, 1, 5) and rows[0].source_file.endswith(".parquet")
+
+
+def test_plan_days_label(spark):
+    rows = plan_days(spark, "2026-02-28", "2026-03-01", 2, label="source").orderBy("day_index").collect()
+    assert [(r.target_day, r.source_day) for r in rows] == [
+        (dt.date(2024, 2, 28), dt.date(2024, 2, 28)),
+        (dt.date(2024, 2, 29), dt.date(2024, 2, 29)),
+    ]
+    with pytest.raises(ValueError):
+        plan_days(spark, "2026-03-01", "2026-03-02", 2, label="other")

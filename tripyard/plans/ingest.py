@@ -29,22 +29,28 @@ CHUNK_BYTES = 8 * 1024 * 1024
 
 
 def plan_days(
-    spark: SparkSession, start, end, year_offset: int = 0
+    spark: SparkSession, start, end, year_offset: int = 0, label: str = "requested"
 ) -> DataFrame:
     """(target_day, source_day, day_index) for an inclusive requested range.
 
-    Day i is filed under ``start + i`` and read from ``S0 + i``, where S0 is
-    ``start`` moved back ``year_offset`` calendar years (29 February becomes
-    28 February). Start after end is an error.
+    Day i is read from ``S0 + i``, where S0 is ``start`` moved back
+    ``year_offset`` calendar years (29 February becomes 28 February), and
+    filed under the requested day ``start + i`` (``label='requested'``) or
+    under its source day (``label='source'``), so a later fact load can read
+    the folders with or without the same offset. Start after end is an error.
     """
     s, e = validate_window(start, end)
     if year_offset < 0:
         raise ValueError("year_offset must be >= 0")
+    if label not in ("requested", "source"):
+        raise ValueError("label must be 'requested' or 'source'")
     first_source = shift_years_py(s, year_offset)
     n = (e - s).days + 1
+    source_day = F.date_add(F.lit(first_source), F.col("id").cast("int"))
+    target_day = F.date_add(F.lit(s), F.col("id").cast("int")) if label == "requested" else source_day
     return spark.range(n).select(
-        F.date_add(F.lit(s), F.col("id").cast("int")).alias("target_day"),
-        F.date_add(F.lit(first_source), F.col("id").cast("int")).alias("source_day"),
+        target_day.alias("target_day"),
+        source_day.alias("source_day"),
         F.col("id").cast("int").alias("day_index"),
     )
 
@@ -191,13 +197,15 @@ def land_range_shifted(
     fetcher,
     status_path,
     concurrency: int = 10,
+    label: str = "requested",
 ) -> DataFrame:
     """Replay history: the source days ``year_offset`` years before the
-    requested range, filed under the requested dates."""
+    requested range, filed under the requested dates (or, with
+    ``label='source'``, under the source dates)."""
     return land_days(
         spark,
         listing,
-        plan_days(spark, start, end, year_offset),
+        plan_days(spark, start, end, year_offset, label),
         landing_root,
         fetcher,
         status_path,
