@@ -30,3 +30,11 @@ def test_load_dimensions_command(spark, sf001, tmp_path):
     assert got == {"dimlocation": 3, "dimpayment": 6, "dimratecode": 6, "dimtime": 2880}
     zones = spark.table("cli_dims.dimlocation").orderBy("LocationID").collect()
     assert zones[0].Zone == "Terminal, East" and zones[1].service_zone is None and zones[2].Zone == " Pier "
+
+
+def test_land_command_options():
+    args = build_parser().parse_args(
+        ["land", "--listing", "l", "--landing-root", "b", "--status-path", "s", "--start", "2026-02-28",
+         "--end", "2026-03-01", "--year-offset", "2", "--label", "source"]
+    )
+    assert (args.year_offset, args.label, args.concurrency) == (2, "source", 10)

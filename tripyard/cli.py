@@ -54,6 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     land.add_argument("--end", type=_date, required=True)
     land.add_argument("--year-offset", type=int, default=0)
     land.add_argument("--concurrency", type=int, default=10)
+    land.add_argument("--label", choices=["requested", "source"], default="requested",
+                      help="file replayed days under the requested or the source date")
 
     dims = sub.add_parser("load-dimensions", help="publish the four dimensions")
     dims.add_argument("--zones-csv", required=True)
@@ -86,7 +88,7 @@ def run(args: argparse.Namespace, spark: SparkSession):
         listing = spark.read.parquet(args.listing)
         return ingest.land_range_shifted(
             spark, listing, args.start, args.end, args.year_offset, args.landing_root, _fetcher(args),
-            args.status_path, args.concurrency,
+            args.status_path, args.concurrency, args.label,
         )
     if args.command == "load-dimensions":
         return loads.load_dimensions(spark, args.zones_csv, args.namespace, args.start, args.end, args.year_offset)
