@@ -27,6 +27,7 @@ CASES = [
     (zm.top_routes, zm.TOP_ROUTES_SQL),
     (zm.route_stats, zm.ROUTE_STATS_SQL),
     (zm.trip_duration_percentiles, zm.TRIP_DURATION_PERCENTILES_SQL),
+    (zm.zone_net_flow_daily, zm.ZONE_NET_FLOW_DAILY_SQL),
 ]
 
 

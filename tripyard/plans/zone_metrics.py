@@ -273,3 +273,39 @@ SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS t
 FROM trip_records WHERE tpep_dropoff_datetime > tpep_pickup_datetime
 GROUP BY 1
 """
+
+
+def zone_net_flow_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup date and zone: pickups, drop-offs and the net flow
+    (pickups minus drop-offs), for rebalancing the fleet between zones.
+
+    Every trip row counts on its pickup date, once for its pickup zone and
+    once for its drop-off zone; one pass over the trips with a partial
+    aggregation per (date, zone).
+    """
+    trips = _trips(spark, tables_dir)
+    roles = trips.select(
+        F.to_date(PICKUP).alias("pickup_date"),
+        F.explode(
+            F.array(
+                F.struct(F.col("pulocationid").alias("locationid"), F.lit(1).alias("_pu"), F.lit(0).alias("_do")),
+                F.struct(F.col("dolocationid").alias("locationid"), F.lit(0).alias("_pu"), F.lit(1).alias("_do")),
+            )
+        ).alias("r"),
+    ).select("pickup_date", "r.*")
+    return (
+        roles.groupBy("pickup_date", "locationid")
+        .agg(F.sum("_pu").cast("long").alias("pickups"), F.sum("_do").cast("long").alias("dropoffs"))
+        .withColumn("net_flow", F.col("pickups") - F.col("dropoffs"))
+    )
+
+
+ZONE_NET_FLOW_DAILY_SQL = """
+WITH r AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, pulocationid AS locationid, 1 AS pu, 0 AS dof FROM trip_records
+  UNION ALL
+  SELECT CAST(tpep_pickup_datetime AS DATE), dolocationid, 0, 1 FROM trip_records)
+SELECT pickup_date, locationid, sum(pu)::BIGINT AS pickups, sum(dof)::BIGINT AS dropoffs,
+       (sum(pu) - sum(dof))::BIGINT AS net_flow
+FROM r GROUP BY 1, 2
+"""
