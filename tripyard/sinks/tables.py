@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,10 +106,19 @@ def replace_partitions(
     }
     for day in days:
         if day not in present:
-            spark.sql(
-                f"ALTER TABLE {quote_name(table)} DROP IF EXISTS "
-                f"PARTITION ({quote_name(partition_col)} = DATE'{day.isoformat()}')"
-            )
+            _drop_day(spark, table, partition_col, day)
+
+
+def _drop_day(spark: SparkSession, table: str, partition_col: str, day: dt.date) -> None:
+    """Remove one day's partition; tables of catalogs without Hive-style
+    partitions (for example Iceberg) delete its rows instead."""
+    literal = f"DATE'{day.isoformat()}'"
+    try:
+        spark.sql(
+            f"ALTER TABLE {quote_name(table)} DROP IF EXISTS PARTITION ({quote_name(partition_col)} = {literal})"
+        )
+    except AnalysisException:
+        spark.sql(f"DELETE FROM {quote_name(table)} WHERE {quote_name(partition_col)} = {literal}")
 
 
 def recreate_table(spark: SparkSession, df: DataFrame, table: str, fmt: str = "parquet") -> None:
