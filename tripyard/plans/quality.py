@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.codes import cast_code
@@ -50,23 +50,38 @@ def _zone_ids(spark, tables_dir, alias: str) -> DataFrame:
     return bounded_broadcast(ids)
 
 
+# Files ranked within a day stay below this, so day * FILE_SLOTS + rank
+# orders (day, file) pairs as one long.
+FILE_SLOTS = 1_000_000
+
+
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct trip record, with the folder it first arrived in
     (earliest source_day, then smallest source_file) and its copy count.
 
     Grouping keys treat nulls as equal and compare doubles by value (Spark
-    normalises -0.0 and NaN in keys). The first arrival is a ``min`` over a
-    (day, file) struct, so the aggregation is partial on the map side.
+    normalises -0.0 and NaN in keys). Each (day, file) pair is first turned
+    into a long that sorts like the pair (day number and the file's rank
+    within its day, from a window over that day's files only), so the
+    aggregation keeps fixed-width buffers and runs as a code-generated hash
+    aggregation with a map-side partial step; a record repeated many times
+    collapses in every task before the shuffle.
     """
-    return (
-        _trips(spark, tables_dir)
+    trips = _trips(spark, tables_dir)
+    files = trips.select("source_day", "source_file").distinct()
+    in_day = Window.partitionBy("source_day").orderBy("source_file")
+    keyed_files = files.select(
+        "source_day",
+        "source_file",
+        (F.unix_date("source_day").cast("long") * FILE_SLOTS + F.row_number().over(in_day)).alias("_arrival"),
+    )
+    keyed_files = bounded_broadcast(keyed_files)
+    firsts = (
+        trips.join(keyed_files, ["source_day", "source_file"])
         .groupBy(*RECORD_COLUMNS)
-        .agg(
-            F.min(F.struct("source_day", "source_file")).alias("_first"),
-            F.count(F.lit(1)).alias("copies"),
-        )
-        .select(*RECORD_COLUMNS, "_first.source_day", "_first.source_file", "copies")
+        .agg(F.min("_arrival").alias("_arrival"), F.count(F.lit(1)).alias("copies"))
     )
+    return firsts.join(keyed_files, "_arrival").select(*RECORD_COLUMNS, "source_day", "source_file", "copies")
 
 
 DEDUPE_TRIPS_SQL = f"""
