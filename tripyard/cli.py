@@ -1,9 +1,11 @@
 """Command-line entry point for the batch jobs, for ``spark-submit``.
 
-    spark-submit --py-files tripyard.zip -m tripyard load-facts \\
+    spark-submit --py-files tripyard.zip tripyard/cli.py load-facts \\
         --bronze s3a://lake/bronze/trips --table silver.facttrip \\
         --start 2034-01-01 --end 2034-01-31 --year-offset 2 --mode replace_days
 
+or, where the package is installed, ``python -m tripyard load-facts ...``.
+
 Subcommands: ``land`` (a day range, optionally year-shifted, from a listing
 table), ``load-dimensions``, ``load-facts`` and ``daily`` (land, dimensions
 and facts for one run date). Arguments are validated before any data is
