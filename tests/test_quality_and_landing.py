@@ -11,6 +11,7 @@ CASES = [
     (q.trip_quality_check, q.TRIP_QUALITY_CHECK_SQL),
     (q.zone_name_conflicts, q.ZONE_NAME_CONFLICTS_SQL),
     (q.duplicate_books, q.DUPLICATE_BOOKS_SQL),
+    (q.quality_by_vendor, q.QUALITY_BY_VENDOR_SQL),
     (la.resolve_run_days, la.RESOLVE_RUN_DAYS_SQL),
     (la.landing_report, la.landing_report_sql()),
     (la.resume_landing, la.resume_landing_sql()),

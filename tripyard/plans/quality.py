@@ -247,6 +247,70 @@ SELECT * FROM r WHERE len(reasons) > 0
 """
 
 
+# The rule names of :func:`quality_reasons`, in the same order.
+QUALITY_RULES = [
+    "bad_rate_code",
+    "dropoff_not_after_pickup",
+    "negative_total",
+    "pickup_far_from_folder",
+    "unknown_zone",
+]
+
+
+def quality_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter vendor (null as its own group) and rule: the trip rows
+    breaking the rule and their share of the vendor's rows, for tracking
+    which vendor's meters produce which defects. Rules without breaking
+    rows are left out.
+
+    One pass and one aggregation per vendor: the rules are evaluated per
+    row as in the quarantine, counted with one conditional count each, and
+    unpivoted.
+    """
+    trips = _trips(spark, tables_dir)
+    zone_ids = bounded_broadcast(read_source_table(spark, tables_dir, "taxi_zones").select("locationid").distinct())
+    checked = quality_reasons(trips, zone_ids)
+    counts = checked.groupBy("vendorid").agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.array_contains("reasons", rule)).alias(rule) for rule in QUALITY_RULES],
+    )
+    stack = ", ".join(f"'{rule}', `{rule}`" for rule in QUALITY_RULES)
+    return (
+        counts.selectExpr("vendorid", "_total", f"stack({len(QUALITY_RULES)}, {stack}) AS (reason, rows)")
+        .where(F.col("rows") > 0)
+        .select("vendorid", "reason", "rows", (F.col("rows") / F.col("_total")).alias("share"))
+    )
+
+
+QUALITY_BY_VENDOR_SQL = """
+WITH z AS (SELECT DISTINCT locationid FROM taxi_zones),
+f AS (
+  SELECT vendorid,
+         (ratecodeid IS NOT NULL AND ratecodeid NOT IN (1, 2, 3, 4, 5, 6)) AS bad_rate_code,
+         (tpep_dropoff_datetime <= tpep_pickup_datetime) AS dropoff_not_after_pickup,
+         (total_amount < 0) AS negative_total,
+         (CAST(tpep_pickup_datetime AS DATE) > source_day
+          OR CAST(tpep_pickup_datetime AS DATE) < source_day - INTERVAL 7 DAY) AS pickup_far_from_folder,
+         (pulocationid NOT IN (SELECT locationid FROM z) OR dolocationid NOT IN (SELECT locationid FROM z)) AS unknown_zone
+  FROM trip_records),
+c AS (
+  SELECT vendorid, count(*) AS total,
+         count(*) FILTER (WHERE bad_rate_code) AS bad_rate_code,
+         count(*) FILTER (WHERE dropoff_not_after_pickup) AS dropoff_not_after_pickup,
+         count(*) FILTER (WHERE negative_total) AS negative_total,
+         count(*) FILTER (WHERE pickup_far_from_folder) AS pickup_far_from_folder,
+         count(*) FILTER (WHERE unknown_zone) AS unknown_zone
+  FROM f GROUP BY 1),
+u AS (
+  SELECT vendorid, total, 'bad_rate_code' AS reason, bad_rate_code AS rows FROM c
+  UNION ALL SELECT vendorid, total, 'dropoff_not_after_pickup', dropoff_not_after_pickup FROM c
+  UNION ALL SELECT vendorid, total, 'negative_total', negative_total FROM c
+  UNION ALL SELECT vendorid, total, 'pickup_far_from_folder', pickup_far_from_folder FROM c
+  UNION ALL SELECT vendorid, total, 'unknown_zone', unknown_zone FROM c)
+SELECT vendorid, reason, rows, rows / total AS share FROM u WHERE rows > 0
+"""
+
+
 def fact_dimension_orphans(
     spark: SparkSession, tables_dir: str, start=None, end=None
 ) -> DataFrame:
