@@ -82,3 +82,35 @@ def test_zone_counts_admit_late_rows_by_folder_rule(spark, tmp_path):
     }
     assert {k: v[1] for k, v in got.items()} == expected
     assert all(v[0] == k[1] + q for k, v in got.items())
+
+
+def test_trip_fact_stream_keeps_ids_unique_when_a_day_spans_batches(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tripyard.sources.tables import read_source_table
+    from tripyard.streaming import read_stream_facts, start_trip_fact_stream
+
+    trips = read_source_table(spark, sf001, "trip_records").where("source_day <= DATE'2032-01-02'")
+    landing = tmp_path / "landing"
+    # each day's rows split over two made-up files, so one file per batch splits the day
+    for day in ("2032-01-01", "2032-01-02"):
+        rows = trips.where(F.col("source_day") == day)
+        folder = landing / day.replace("-", "/")
+        for part in (0, 1):
+            rows.where(F.pmod(F.xxhash64("tpep_pickup_datetime", "total_amount"), F.lit(2)) == part).coalesce(1).write.parquet(
+                str(folder / f"p{part}")
+            )
+    # the stream reads the day folders' files directly, so move them up one level
+    for day in ("2032-01-01", "2032-01-02"):
+        folder = landing / day.replace("-", "/")
+        for part in (0, 1):
+            for f in (folder / f"p{part}").glob("*.parquet"):
+                f.rename(folder / f"file{part}.parquet")
+    query = start_trip_fact_stream(
+        spark, str(landing), trips.schema, str(tmp_path / "sink"), str(tmp_path / "ckpt"), max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 4
+    facts = read_stream_facts(spark, str(tmp_path / "sink"))
+    assert facts.count() == trips.count()
+    assert facts.select("tripid").distinct().count() == facts.count()
