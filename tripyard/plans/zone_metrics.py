@@ -259,10 +259,11 @@ def trip_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
         .where(F.col(DROPOFF) > F.col(PICKUP))
         .select(F.hour(PICKUP).cast("int").alias("pickup_hour"), duration_minutes().alias("minutes"))
     )
-    return trips.groupBy("pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile("minutes", 0.5).alias("median_minutes"),
-        F.percentile("minutes", 0.9).alias("p90_minutes"),
+    # one exact percentile over both fractions keeps a single value map per hour
+    return (
+        trips.groupBy("pickup_hour")
+        .agg(F.count(F.lit(1)).alias("trips"), F.percentile("minutes", [0.5, 0.9]).alias("_p"))
+        .select("pickup_hour", "trips", F.col("_p")[0].alias("median_minutes"), F.col("_p")[1].alias("p90_minutes"))
     )
 
 
