@@ -53,7 +53,22 @@ def pagerank(
     transitions = (
         e.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
     )
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    # Start from each node's share of the incoming weight, blended with the
+    # teleport term; it sums to 1 and lies closer to the answer than the
+    # uniform vector, which saves steps on a busy graph.
+    in_weight = e.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("_in_w"))
+    ranks = (
+        nodes.join(in_weight, "node", "left")
+        .select(
+            "node",
+            (
+                F.lit((1.0 - damping) / n)
+                + F.lit(damping)
+                * F.coalesce(F.col("_in_w") / F.sum("_in_w").over(Window.partitionBy()), F.lit(0.0))
+            ).alias("rank"),
+        )
+        .checkpoint()
+    )
     anchor = ranks
     teleport = (1.0 - damping) / n
     everything = Window.partitionBy()
