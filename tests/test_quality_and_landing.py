@@ -47,3 +47,15 @@ def test_quality_split_is_whole(spark, sf001, tmp_path):
     clean, quarantine = q.check_trips(spark, trips, zones, str(tmp_path / "checked"))
     assert clean.count() + quarantine.count() == trips.count()
     assert quarantine.where("size(reasons) = 0").count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_files_with_explicit_cutoff(spark, request, which):
+    tables = request.getfixturevalue(which)
+    cutoff = "2034-02-02 00:00:30"
+    got = la.late_file_reload_days(spark, tables, cutoff=cutoff)
+    check_against_sql(
+        got,
+        tables,
+        la.LATE_FILE_RELOAD_DAYS_SQL.replace("(SELECT max(requested_at) FROM run_requests)", f"TIMESTAMP '{cutoff}'"),
+    )
