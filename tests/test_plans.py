@@ -70,3 +70,11 @@ def test_fact_transform_runs_no_python(spark, sf001):
     plan = plan_of(star.trip_fact(read_source_table(spark, sf001, "trip_records")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_fact_transform_does_not_shuffle_trip_rows(spark, sf001):
+    plan = plan_of(star.trip_fact(read_source_table(spark, sf001, "trip_records")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # the only exchanges build the per-file offsets, below the broadcast
+    top = plan.split("BroadcastExchange")[0]
+    assert "Exchange hashpartitioning" not in top
