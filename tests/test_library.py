@@ -143,3 +143,13 @@ def test_plan_days_label(spark):
     ]
     with pytest.raises(ValueError):
         plan_days(spark, "2026-03-01", "2026-03-02", 2, label="other")
+
+
+def test_read_day_range_reports_schema_drift(spark, tmp_path):
+    root = tmp_path / "bronze"
+    # made-up folders: the fare is a double on one day and a long on the next
+    spark.createDataFrame([(1.5,)], "fare double").write.parquet(str(root / "2024/02/01"))
+    spark.createDataFrame([(2,)], "fare long").write.parquet(str(root / "2024/02/02"))
+    with pytest.raises(ValueError, match="fare: double -> bigint"):
+        read_day_range(spark, str(root), "2024-02-01", "2024-02-02", check_schema=True)
+    assert read_day_range(spark, str(root), "2024-02-01", "2024-02-01", check_schema=True).count() == 1

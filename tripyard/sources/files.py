@@ -52,6 +52,7 @@ def read_day_range(
     year_offset: int = 0,
     on_missing: str = "error",
     schema: StructType | None = None,
+    check_schema: bool = False,
 ) -> DataFrame:
     """Read the landed day folders of an inclusive window as one frame.
 
@@ -75,6 +76,8 @@ def read_day_range(
     if missing and on_missing == "error":
         raise FileNotFoundError(f"{len(missing)} day folder(s) missing, first {missing[0]}")
     reader = spark.read.option("recursiveFileLookup", "true")
+    if check_schema and present:
+        _check_same_schema(spark, present)
     if schema is not None:
         reader = reader.schema(schema)
     if not present:
@@ -84,6 +87,25 @@ def read_day_range(
     return reader.parquet(*present)
 
 
+def _check_same_schema(spark: SparkSession, folders: list[str]) -> None:
+    first = None
+    for folder in folders:
+        fields = {
+            f.name.lower(): f.dataType.simpleString()
+            for f in spark.read.option("recursiveFileLookup", "true").parquet(folder).schema.fields
+        }
+        if first is None:
+            first = (folder, fields)
+            continue
+        changed = sorted(
+            f"{name}: {first[1][name]} -> {kind}"
+            for name, kind in fields.items()
+            if name in first[1] and first[1][name] != kind
+        )
+        if changed:
+            raise ValueError(f"column types of {folder} differ from {first[0]}: {', '.join(changed)}")
+
+
 def read_csv_typed(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headered delimited text with inferred column types, any file extension.
 
