@@ -74,6 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
     facts.add_argument("--year-offset", type=int, default=0)
     facts.add_argument("--mode", choices=["append", "overwrite", "replace_days"], default="replace_days")
     facts.add_argument("--skip-missing", action="store_true")
+    facts.add_argument("--check-schema", action="store_true", help="compare column types across day folders first")
 
     daily = sub.add_parser("daily", help="land, refresh dimensions and load facts for one run date")
     fetch_args(daily)
@@ -97,7 +98,7 @@ def run(args: argparse.Namespace, spark: SparkSession):
     if args.command == "load-facts":
         return loads.load_trip_facts(
             spark, args.bronze, args.table, args.start, args.end, args.year_offset, args.mode,
-            "skip" if args.skip_missing else "error",
+            "skip" if args.skip_missing else "error", args.check_schema,
         )
     if args.command == "daily":
         listing = spark.read.parquet(args.listing)

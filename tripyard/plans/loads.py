@@ -115,6 +115,7 @@ def load_trip_facts(
     year_offset: int = 0,
     mode: str = "replace_days",
     on_missing: str = "error",
+    check_schema: bool = False,
 ) -> DataFrame:
     """Load the landed folders of a window into the fact table.
 
@@ -122,10 +123,13 @@ def load_trip_facts(
     is read (a missing folder fails unless ``on_missing='skip'``). Modes:
     ``append`` adds rows, ``overwrite`` replaces the whole table,
     ``replace_days`` replaces exactly the window's days in one write.
-    Returns the table's rows.
+    ``check_schema`` verifies first that every folder has the same column
+    types. Returns the table's rows.
     """
     days = shifted_days(start, end, year_offset)
-    bronze = with_lineage(read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing))
+    bronze = with_lineage(
+        read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing, check_schema=check_schema)
+    )
     # One row per file: computed once, then used for the id offsets and to
     # tell which days have rows, so the window is scanned twice in all.
     offsets = file_offsets(with_file_position(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
