@@ -90,3 +90,14 @@ def test_demand_forecast_backtest(spark, sf001):
         forecast.groupby("pulocationid").forecast_pickups.sum(), how="outer"
     ).fillna(0.0)
     assert per_zone.n.corr(per_zone.forecast_pickups) > 0.9
+
+
+def test_saved_fare_model_is_reusable(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    path = str(tmp_path / "fare-model")
+    first = sorted(r.predicted_fare for r in models.fare_estimate_model(spark, sf001, model_path=path).collect())
+    _, test = models._split(spark, sf001, models.DEFAULT_SPLIT)
+    again = sorted(r.prediction for r in PipelineModel.load(path).transform(test).select("prediction").collect())
+    assert len(again) == len(first) > 0
+    assert again == pytest.approx(first)
