@@ -121,3 +121,22 @@ def test_monotonic_ids_are_unique(spark, sf001):
     assert fact.select("tripid").distinct().count() == fact.count()
     with pytest.raises(ValueError):
         star.trip_fact(read_source_table(spark, sf001, "trip_records"), ids="random")
+
+
+def test_extend_time_dimension_order_free_and_idempotent(spark, sf001, tmp_path):
+    from tripyard.plans import loads
+    from tripyard.sinks import ensure_namespace
+    from tripyard.sources.tables import read_source_table
+
+    windows = loads.batch_windows(read_source_table(spark, sf001, "run_requests")).collect()
+    ensure_namespace(spark, "dimtime_a", str(tmp_path / "a"))
+    ensure_namespace(spark, "dimtime_b", str(tmp_path / "b"))
+    schema = "start_date date, end_date date, data_year_offset int"
+    for w in windows:
+        loads.extend_time_dimension(spark, spark.createDataFrame([tuple(w)], schema), "dimtime_a.t")
+    for w in reversed(windows):
+        loads.extend_time_dimension(spark, spark.createDataFrame([tuple(w)], schema), "dimtime_b.t")
+    again = loads.extend_time_dimension(spark, spark.createDataFrame([tuple(windows[0])], schema), "dimtime_b.t")
+    a = sorted(r.timeid for r in spark.table("dimtime_a.t").select("timeid").collect())
+    b = sorted(r.timeid for r in again.select("timeid").collect())
+    assert a == b and len(a) == len(set(a)) > 0
