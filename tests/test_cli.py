@@ -38,3 +38,17 @@ def test_land_command_options():
          "--end", "2026-03-01", "--year-offset", "2", "--label", "source"]
     )
     assert (args.year_offset, args.label, args.concurrency) == (2, "source", 10)
+
+
+def test_dimension_lookups_are_replaced_on_rerun(spark, tmp_path):
+    from tripyard.plans import loads
+
+    first = tmp_path / "zones1.txt"
+    second = tmp_path / "zones2.txt"
+    # made-up lookup files: the second run drops one zone and renames another
+    first.write_text("LocationID,Borough,Zone,service_zone\n1,A,One,Airports\n2,B,Two,Boro Zone\n")
+    second.write_text("LocationID,Borough,Zone,service_zone\n1,A,Uno,Airports\n")
+    loads.load_dimensions(spark, str(first), "rerun_dims", "2024-01-01", "2024-01-01")
+    counts = {r.table_name: r.row_count for r in loads.load_dimensions(spark, str(second), "rerun_dims", "2024-01-01", "2024-01-02").collect()}
+    assert counts == {"dimlocation": 1, "dimpayment": 6, "dimratecode": 6, "dimtime": 2880}
+    assert [r.Zone for r in spark.table("rerun_dims.dimlocation").collect()] == ["Uno"]
