@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
 from tripyard.llm.shingles import mix, shingle_sets, utf8
-from tripyard.session import new_run_dir
+from tripyard.session import ensure_checkpoint_dir, new_run_dir
 
 BANDS, ROWS = 32, 4  # two sets of similarity 0.8 share no band with a chance of 5e-8
 SAMPLES = BANDS * ROWS
@@ -29,6 +29,7 @@ SKETCH_WORDS = 8  # 512 parity bits
 _SKETCH_TYPE = ", ".join(f"o{i}: long" for i in range(SKETCH_WORDS))
 _SIGNATURE = f"struct<n_shingles: long, set_hash: binary, bands: array<long>, {_SKETCH_TYPE}>"
 BLOCK_SHINGLES = 1 << 17  # of a bucket's members compared at once: 1 MB
+BROADCAST_IDS = 4_000_000  # 8-byte ids: 32 MB
 _BLOCK = 1 << 15  # shingles hashed at once, so that the values stay in the CPU's cache
 
 
@@ -114,6 +115,16 @@ def alike(x: bytes, y: bytes, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
+def _rows_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose class is in ``wanted``.
+
+    Few classes need their text again. While their ids fit BROADCAST_IDS, they
+    go to the texts; beyond it, texts and ids meet in a shuffle.
+    """
+    wanted = wanted.distinct().checkpoint()
+    return texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted, "class", "leftsemi")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
 
@@ -121,8 +132,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array([alike(x.as_py(), y.as_py(), percent) for x, y in zip(left, right)], pa.bool_())
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    sets = texts.join(needed, "class", "leftsemi").select("class", packed_sets(F.col("text"), shingle_words).alias("set"))
+    sets = _rows_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("class"))).select(
+        "class", packed_sets(F.col("text"), shingle_words).alias("set")
+    )
     return (
         pairs.join(sets.toDF("a", "set_a"), "a")
         .join(sets.toDF("b", "set_b"), "b")
@@ -185,6 +197,7 @@ def near_duplicates(
     their own. Null ids count only where a component has no other.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "near-duplicates")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -207,10 +220,15 @@ def near_duplicates(
         ),
         "classes",
     )
-    own = filled.join(classes.select(F.col("class").alias("row")), "row", "leftsemi").withColumnRenamed("row", "class")
     sketch = [f"o{i}" for i in range(SKETCH_WORDS)]
+    own = stored(
+        filled.select(F.col("row").alias("class"), "n_shingles", "bands", *sketch).join(
+            classes.select("class"), "class", "leftsemi"
+        ),
+        "signatures",
+    )
     sketches = own.select("class", F.struct(*sketch).alias("sketch"))
-    texts = own.select("class", F.col("doc")[text_col].alias("text"))
+    texts = signed.select(F.col("row").alias("class"), F.col("doc")[text_col].alias("text"))
     members = own.select(F.explode("bands").alias("bucket"), "class", "n_shingles")
     most = most_differing_bits(percent / 100)
 
@@ -249,9 +267,10 @@ def near_duplicates(
     rooted = stored(root_of("centre", root_of("class", shared, "root"), "centre_root"), "rooted")
     outside = rooted.where("root != centre_root")
     mixed = rooted.join(outside.select("bucket").distinct(), "bucket", "leftsemi")
+    members = mixed.select("class").distinct()
     sets = stored(
-        own.join(mixed.select("class").distinct(), "class", "leftsemi").select(
-            "class", "bands", *sketch, packed_sets(F.col("doc")[text_col], shingle_words).alias("set")
+        own.join(_rows_of(texts, members), "class").select(
+            "class", "bands", *sketch, packed_sets(F.col("text"), shingle_words).alias("set")
         ),
         "sets",
     )

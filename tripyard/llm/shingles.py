@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -12,6 +13,8 @@ import xxhash
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD_AGAIN = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
+SLICE_BYTES = 4 << 20
+KNOWN_WORDS = 300_000
 
 
 class WordHashes(dict):
@@ -48,6 +51,16 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
+def in_slices(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
+    """Consecutive texts of about SLICE_BYTES together, so that their words need little memory at once."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text or b"")
+        if size >= SLICE_BYTES or i == len(texts) - 1:
+            yield texts[start : i + 1]
+            start, size = i + 1, 0
+
+
 def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
 
@@ -55,16 +68,20 @@ def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
     shingle; a null text or one without words has none.
     """
     hashes = WordHashes()
-    split = [ascii_words(text) for text in texts]
-    ends = np.cumsum([len(words) for words in split])
-    words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, int(ends[-1]) if len(ends) else 0)
-    windows = window_hashes(words, size)
     sets = []
-    for end, own in zip(ends.tolist(), split):
-        start = end - len(own)
-        if len(own) >= size:
-            found = np.sort(windows[start : end - size + 1])
-            sets.append(found[np.append(True, found[1:] != found[:-1])])
-        else:
-            sets.append(window_hashes(words[start:end], len(own)) if own else words[:0])
+    for part in in_slices(texts):
+        split = [ascii_words(text) for text in part]
+        count = sum(map(len, split))
+        words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, count)
+        windows = window_hashes(words, size)
+        end = 0
+        for own in split:
+            start, end = end, end + len(own)
+            if len(own) >= size:
+                found = np.sort(windows[start : end - size + 1])
+                sets.append(found[np.append(True, found[1:] != found[:-1])])
+            else:
+                sets.append(window_hashes(words[start:end], len(own)) if own else words[:0])
+        if len(hashes) > KNOWN_WORDS:
+            hashes.clear()
     return sets
