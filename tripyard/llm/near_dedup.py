@@ -13,6 +13,8 @@ differing bits bound the similarity, and then the full sets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -143,31 +145,36 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent:
     )
 
 
-class _Block:
+class Block:
     """Members of one bucket, as collected by Spark: arrays of their classes, roots, bands, sketches and sets."""
 
     def __init__(self, members: pa.StructArray):
-        column = lambda name: members.field(name)
-        self.classes, self.roots = (column(n).to_numpy(zero_copy_only=False) for n in ("class", "root"))
-        self.bands = column("bands").flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS)
-        sketch = [column(f"o{i}").to_numpy(zero_copy_only=False) for i in range(SKETCH_WORDS)]
-        self.sketches = np.stack(sketch, axis=1).view(np.uint64)
-        self.sets = column("set")
+        column = lambda name: members.field(name).to_numpy(zero_copy_only=False)
+        self.classes, self.roots, self.tested = column("class"), column("root"), column("tested")
+        self.bands = members.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(-1, BANDS)
+        self.sketches = np.stack([column(f"o{i}") for i in range(SKETCH_WORDS)], axis=1).view(np.uint64)
+        self.sets = members.field("set")
 
 
-def joining_links(x: _Block, y: _Block, bucket: int, centre_root: int, most: int, percent: int) -> list[tuple[int, int]]:
-    """Links between members of two blocks that join components, the most similar sketches first.
+def candidates(x: Block, y: Block, bucket: int, centre_root: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in x and y of the pairs to compare, those of most similar sketches first.
 
-    A pair counts in the first bucket that it shares, and once if neither
-    member is in the centre's component.
+    They are in different components and were not compared before. A pair
+    counts in the first bucket that it shares, and once if neither member is
+    in the centre's component.
     """
     bits = sum(np.bitwise_count(x.sketches[:, i, None] ^ y.sketches[None, :, i]).astype(np.int16) for i in range(SKETCH_WORDS))
     once = (y.roots == centre_root)[None, :] | (x.classes[:, None] < y.classes[None, :])
-    i, j = np.nonzero((bits <= most) & (x.roots[:, None] != y.roots[None, :]) & once)
-    shared = (x.bands[i] == y.bands[j]).argmax(axis=1)
-    first = x.bands[i, shared] == bucket
+    new = (x.tested[:, None] != y.classes[None, :]) & (x.classes[:, None] != y.tested[None, :])
+    i, j = np.nonzero((bits <= most) & (x.roots[:, None] != y.roots[None, :]) & once & new)
+    first = x.bands[i, (x.bands[i] == y.bands[j]).argmax(axis=1)] == bucket
     i, j = i[first], j[first]
     order = np.argsort(bits[i, j], kind="stable")
+    return i[order], j[order]
+
+
+def joining_links(x: Block, y: Block, bucket: int, centre_root: int, most: int, percent: int) -> list[tuple[int, int]]:
+    """Confirmed links between members of two blocks, no more than it takes to join their components."""
     parent: dict[int, int] = {}
 
     def find(root: int) -> int:
@@ -176,7 +183,7 @@ def joining_links(x: _Block, y: _Block, bucket: int, centre_root: int, most: int
         return root
 
     links = []
-    for a, b in zip(i[order].tolist(), j[order].tolist()):
+    for a, b in zip(*(places.tolist() for places in candidates(x, y, bucket, centre_root, most))):
         left, right = find(int(x.roots[a])), find(int(y.roots[b]))
         if left != right and alike(x.sets[a].as_py(), y.sets[b].as_py(), percent):
             parent[left] = right
@@ -256,7 +263,8 @@ def near_duplicates(
         .groupBy("a")
         .agg(F.min_by("b", "bits").alias("b"))
     )
-    links = stored(_confirmed(stored(best, "best"), texts, shingle_words, percent), "links")
+    best = stored(best, "best")
+    links = stored(_confirmed(best, texts, shingle_words, percent), "links")
     roots = connected_components(links)
 
     def root_of(name: str, frame: DataFrame, to: str) -> DataFrame:
@@ -267,31 +275,55 @@ def near_duplicates(
     rooted = stored(root_of("centre", root_of("class", shared, "root"), "centre_root"), "rooted")
     outside = rooted.where("root != centre_root")
     mixed = rooted.join(outside.select("bucket").distinct(), "bucket", "leftsemi")
-    members = mixed.select("class").distinct()
-    sets = stored(
-        own.join(_rows_of(texts, members), "class").select(
-            "class", "bands", *sketch, packed_sets(F.col("text"), shingle_words).alias("set")
-        ),
-        "sets",
+    traits = own.join(best.select(F.col("a").alias("class"), F.col("b").alias("tested")), "class", "left").select(
+        "class", F.coalesce("tested", F.lit(-1)).alias("tested"), "bands", *sketch
     )
 
-    def blocks(frame: DataFrame, name: str) -> DataFrame:
-        return (
-            frame.join(sets, "class")
-            .groupBy("bucket", "centre_root", F.pmod(F.xxhash64("class"), "blocks").alias("block"))
-            .agg(F.collect_list(F.struct("class", "root", "bands", *sketch, "set")).alias(name))
-            .drop("block")
-        )
+    def meetings(members: DataFrame, others: DataFrame, described: DataFrame) -> DataFrame:
+        """Every block of members with every block of others in the same bucket."""
+
+        def blocks(frame: DataFrame, name: str) -> DataFrame:
+            return (
+                frame.join(described, "class")
+                .groupBy("bucket", "centre_root", F.pmod(F.xxhash64("class"), "blocks").alias("block"))
+                .agg(F.collect_list(F.struct("class", "root", "tested", "bands", *sketch, "set")).alias(name))
+                .drop("block")
+            )
+
+        return blocks(members, "x").join(blocks(others, "y").drop("centre_root"), "bucket")
+
+    def block_pairs(*columns: pa.Array) -> Iterator[tuple[Block, Block, int, int]]:
+        for x, y, bucket, centre_root in zip(*columns):
+            yield Block(x.values), Block(y.values), bucket.as_py(), centre_root.as_py()
+
+    @F.arrow_udf("array<long>")
+    def to_compare(x: pa.Array, y: pa.Array, bucket: pa.Array, centre_root: pa.Array) -> pa.Array:
+        found = []
+        for left, right, *place in block_pairs(x, y, bucket, centre_root):
+            i, j = candidates(left, right, *place, most)
+            found.append(np.unique(np.concatenate([left.classes[i], right.classes[j]])))
+        return pa.array(found, pa.list_(pa.int64()))
 
     @F.arrow_udf("array<struct<a: long, b: long>>")
     def join_blocks(x: pa.Array, y: pa.Array, bucket: pa.Array, centre_root: pa.Array) -> pa.Array:
-        rows = zip(x, y, bucket.to_pylist(), centre_root.to_pylist())
-        found = [joining_links(_Block(i.values), _Block(j.values), k, root, most, percent) for i, j, k, root in rows]
+        found = [joining_links(*pair, most, percent) for pair in block_pairs(x, y, bucket, centre_root)]
         links = [[{"a": a, "b": b} for a, b in pairs] for pairs in found]
         return pa.array(links, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    met = blocks(outside, "x").join(blocks(mixed, "y").drop("centre_root"), "bucket")
-    rest = met.select(F.inline(join_blocks("x", "y", "bucket", "centre_root")))
+    # sketches alone tell which members need their full sets, and in which bucket
+    sketched = traits.withColumn("set", F.lit(None).cast("binary"))
+    place = ["x", "y", "bucket", "centre_root"]
+    compared = stored(
+        meetings(outside, mixed, sketched).select("bucket", F.explode(to_compare(*place)).alias("class")).distinct(), "compared"
+    )
+    full = stored(
+        traits.join(_rows_of(texts, compared.select("class")), "class").select(
+            *traits.columns, packed_sets(F.col("text"), shingle_words).alias("set")
+        ),
+        "sets",
+    )
+    chosen = [frame.join(compared, ["bucket", "class"], "leftsemi") for frame in (outside, mixed)]
+    rest = meetings(*chosen, full).select(F.inline(join_blocks(*place)))
     roots = connected_components(links.union(stored(rest, "links-rest")))
 
     grouped = root_of("class", classes, "root")
