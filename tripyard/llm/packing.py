@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 OPEN_WINDOWS = 2048  # partly filled windows a task holds before it closes them
 TEXT_BYTES = 4 << 20  # of texts tokenized at once
 KNOWN_WORDS = 800_000  # whose ids a worker remembers before it starts afresh
+MARKS_TOGETHER = re.compile(r"(?:[^\w\s]|_)[.,] ")
 Piece = tuple[int, int, np.ndarray]  # row in its batch, start in its document, token ids
 
 
@@ -47,14 +49,12 @@ class Packer:
 
     def _best_level(self, size: int) -> int:
         """The level (0: a new window) whose change of the sum of squares is least; the fullest of equal ones."""
-        levels = self.levels[: self.window - size + 1]
-        after = self.levels[size:].copy()
-        after[-1] = -1  # a window that is full leaves the sum: no cost, where another costs 2 * count + 1
-        cost = 2 * after - 2 * levels + 2
-        cost[-1] = 1 - 2 * levels[-1]
-        cost[0] = 2 * after[0] + 1 if size < self.window else 0
-        cost[1:][levels[1:] == 0] = np.iinfo(np.int64).max
-        return len(cost) - 1 - int(cost[::-1].argmin())
+        before = self.levels[: self.window - size + 1]
+        change = 2 * (self.levels[size:] - before)  # what the sum of squares grows by, less 2
+        change[-1] = -2 * before[-1] - 1  # a full window leaves the sum
+        change[before == 0] = self.window * OPEN_WINDOWS
+        change[0] = 2 * self.levels[size] - 1
+        return len(change) - 1 - int(change[::-1].argmin())
 
     def _take(self, level: int) -> list[Piece]:
         self.levels[level] -= 1
@@ -133,8 +133,15 @@ class WordTokens:
         self.model.encode_special_tokens = True
         self.known: dict[str, list[int]] = {}
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        text = text.replace("\n", " ")
+        if not MARKS_TOGETHER.search(text):  # then a full stop or comma is a token of its own
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        return text.split(" ")
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [self._words(text) for text in texts]
         new = list(set(chain.from_iterable(split)).difference(self.known))
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
