@@ -100,6 +100,9 @@ def _copy_one(fetcher, uri: str, dest: str) -> int:
                     break
                 out.write(chunk)
                 written += len(chunk)
+            announced = (getattr(src, "headers", None) or {}).get("Content-Length")
+        if announced is not None and int(announced) != written:
+            raise OSError(f"cut off after {written} of {announced} bytes")
         filesystem.move(tmp, path)
     except BaseException:
         try:

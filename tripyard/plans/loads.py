@@ -1,7 +1,7 @@
 """Silver loads: dimensions, the trip fact, and the daily increment.
 
 Tables live in the Spark catalog under one namespace. The fact table is
-partitioned by ``source_day`` (the landed folder day), so reloading days
+partitioned by ``folder_day`` (the landed folder's day), so reloading days
 rewrites exactly those partitions and keeps every other day.
 """
 
@@ -21,6 +21,7 @@ from tripyard.plans.star import (
     DIM_TIME_COLUMNS,
     FACT_COLUMNS,
     dim_payment_frame,
+    day_id_base,
     dim_ratecode_frame,
     file_offsets,
     time_dimension,
@@ -30,7 +31,9 @@ from tripyard.plans.star import (
     with_lineage,
 )
 from tripyard.sinks.tables import ensure_namespace, ensure_table, recreate_table, write_table
-from tripyard.sources.files import read_csv_raw, read_csv_typed, read_day_range
+from tripyard.sources.files import day_folder, existing_day_folders, read_csv_raw, read_csv_typed, read_day_range
+
+FOLDER_DAY = "folder_day"
 
 
 def _namespace_of(table: str) -> str:
@@ -106,6 +109,20 @@ def shifted_days(start, end, year_offset: int) -> list[dt.date]:
     return date_range_days(shift_years_py(s, year_offset), shift_years_py(e, year_offset))
 
 
+def _after_stored(spark: SparkSession, offsets: DataFrame, table: str, days: list[dt.date]) -> DataFrame:
+    """Move each day's offsets behind the ids that ``table`` holds for it; only those days' partitions are read."""
+    if not spark.catalog.tableExists(table):
+        return offsets
+    stored = (
+        spark.table(table)
+        .where(F.col(FOLDER_DAY).isin(days))
+        .groupBy(FOLDER_DAY)
+        .agg((F.max("tripid") - day_id_base(F.col(FOLDER_DAY)) + 1).alias("_used"))
+    )
+    moved = F.col("_offset") + F.coalesce("_used", F.lit(0))
+    return offsets.join(stored, FOLDER_DAY, "left").withColumn("_offset", moved).drop("_used")
+
+
 def load_trip_facts(
     spark: SparkSession,
     bronze_root: str,
@@ -122,7 +139,10 @@ def load_trip_facts(
     Dates are validated first; one folder per day of the year-shifted window
     is read (a missing folder fails unless ``on_missing='skip'``). Modes:
     ``append`` adds rows, ``overwrite`` replaces the whole table,
-    ``replace_days`` replaces exactly the window's days in one write.
+    ``replace_days`` replaces the window's days that have a folder in one write.
+    A row belongs to the day of its folder (``folder_day``, the partition
+    column), whatever ``source_day`` its file states. Appended rows get ids
+    after those stored for their day, so ids stay unique.
     ``check_schema`` verifies first that every folder has the same column
     types. Returns the table's rows.
     """
@@ -132,11 +152,16 @@ def load_trip_facts(
     )
     # One row per file: computed once, then used for the id offsets and to
     # tell which days have rows, so the window is scanned twice in all.
-    offsets = file_offsets(with_file_position(bronze)).persist(StorageLevel.MEMORY_AND_DISK)
+    folders = existing_day_folders(spark, bronze_root, days)
+    days = [day for day in days if day_folder(bronze_root, day) in folders]
+    offsets = file_offsets(with_file_position(bronze), FOLDER_DAY)
+    if mode == "append":
+        offsets = _after_stored(spark, offsets, table, days)
+    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fact = trip_fact(bronze, offsets=offsets)
+        fact = trip_fact(bronze, offsets=offsets, day_col=FOLDER_DAY)
         ensure_namespace(spark, _namespace_of(table))
-        write_table(spark, fact, table, mode=mode, partition_by=["source_day"], days=days, source=offsets)
+        write_table(spark, fact, table, mode=mode, partition_by=[FOLDER_DAY], days=days, source=offsets)
     finally:
         offsets.unpersist()
     return spark.table(table).select(*FACT_COLUMNS)

@@ -52,7 +52,7 @@ def _zone_ids(spark, tables_dir, alias: str) -> DataFrame:
 
 # Files ranked within a day stay below this, so day * FILE_SLOTS + rank
 # orders (day, file) pairs as one long.
-FILE_SLOTS = 1_000_000
+FILE_SLOTS = 2**32
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

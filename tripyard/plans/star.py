@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.codes import PAYMENT_TYPES, RATE_CODES, cast_code
@@ -32,8 +32,8 @@ DIM_TIME_COLUMNS = ["timeid", "Date", "dayofmonth", "weekofyear", "month", "year
 # Days between requested dates and the data a daily run works on.
 DAILY_LAG_DAYS = 731
 
-# Multiplier that places a day's row ordinal below its yyyyMMdd key.
-TRIP_ID_DAY_FACTOR = 10_000_000_000
+# Trip ids of one day number: 2^46 leaves room for 70 trillion rows a day.
+TRIP_ID_DAY_FACTOR = 2**46
 
 
 # ---------------------------------------------------------------- dimensions
@@ -225,24 +225,21 @@ FACT_COLUMNS = FACT_SOURCE_COLUMNS + ["tripid", "tpep_pickup_datetime_minute", "
 
 
 def with_lineage(df: DataFrame) -> DataFrame:
-    """Add ``source_day`` and ``source_file`` from each row's file path
-    (``.../YYYY/MM/DD/<name>``) when the files do not carry them.
+    """Add ``folder_day``, and ``source_day`` and ``source_file`` where the files do not
+    carry them, from each row's file path (``.../YYYY/MM/DD/<name>``).
 
     Must be applied directly to a file scan; folders read with recursive
     lookup yield no partition columns, so the day comes from the path.
     """
     path = F.col("_metadata.file_path")
     parts = r"/(\d{4})/(\d{2})/(\d{2})/([^/]+)$"
-    added = {}
+    folder = F.make_date(*(F.regexp_extract(path, parts, i).cast("int") for i in (1, 2, 3)))
+    added = {"folder_day": folder}
     if "source_day" not in df.columns:
-        added["source_day"] = F.make_date(
-            F.regexp_extract(path, parts, 1).cast("int"),
-            F.regexp_extract(path, parts, 2).cast("int"),
-            F.regexp_extract(path, parts, 3).cast("int"),
-        )
+        added["source_day"] = folder
     if "source_file" not in df.columns:
         added["source_file"] = F.regexp_extract(path, parts, 4)
-    return df.withColumns(added) if added else df
+    return df.withColumns(added)
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
@@ -262,11 +259,16 @@ def file_offsets(df: DataFrame, day_col: str = "source_day") -> DataFrame:
     return spans.select(day_col, "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset"))
 
 
+def day_id_base(day: Column) -> Column:
+    """The smallest trip id of a day."""
+    return F.unix_date(day).cast("long") * F.lit(TRIP_ID_DAY_FACTOR)
+
+
 def with_trip_ids(
     df: DataFrame, day_col: str = "source_day", id_col: str = "tripid", offsets: DataFrame | None = None
 ) -> DataFrame:
-    """Add a trip id unique across every load: ``yyyyMMdd(day) * 10^10 +
-    offset of the file within the day + row index in the file``.
+    """Add a trip id unique across every load: :func:`day_id_base` +
+    offset of the file within the day + row index in the file.
 
     Ids depend only on a day's files, so reloading a day reproduces them and
     other days keep theirs. The per-file offsets (one row per file) are
@@ -275,13 +277,12 @@ def with_trip_ids(
     if offsets is None:
         offsets = file_offsets(df, day_col)
     joined = df.join(bounded_broadcast(offsets), [day_col, "_file"], "left")
-    day_key = F.date_format(F.col(day_col), "yyyyMMdd").cast("long")
-    return joined.withColumn(
-        id_col, day_key * F.lit(TRIP_ID_DAY_FACTOR) + F.col("_offset") + F.col("_row")
-    ).drop("_offset")
+    return joined.withColumn(id_col, day_id_base(F.col(day_col)) + F.col("_offset") + F.col("_row")).drop("_offset")
 
 
-def trip_fact(bronze: DataFrame, ids: str = "file_position", offsets: DataFrame | None = None) -> DataFrame:
+def trip_fact(
+    bronze: DataFrame, ids: str = "file_position", offsets: DataFrame | None = None, day_col: str = "source_day"
+) -> DataFrame:
     """Fact rows from a bronze scan: rate code recast to int (truncating;
     NaN and out-of-range become null), ``tripid`` and the two minute keys.
 
@@ -289,10 +290,11 @@ def trip_fact(bronze: DataFrame, ids: str = "file_position", offsets: DataFrame
     needs ``bronze`` to be a direct file scan (``offsets``, from
     :func:`file_offsets` over the same scan, may be passed in to reuse a
     materialised copy); ``'monotonic'`` uses ``monotonically_increasing_id()``,
-    unique only within one run.
+    unique only within one run. ``day_col`` names the day that ids count
+    within; it is kept if it is not a fact column.
     """
     if ids == "file_position":
-        base = with_trip_ids(with_file_position(bronze), offsets=offsets)
+        base = with_trip_ids(with_file_position(bronze), day_col, offsets=offsets)
     elif ids == "monotonic":
         base = bronze.withColumn("tripid", F.monotonically_increasing_id())
     else:
@@ -303,7 +305,7 @@ def trip_fact(bronze: DataFrame, ids: str = "file_position", offsets: DataFrame
             "tpep_pickup_datetime_minute": minute_key(PICKUP),
             "tpep_dropoff_datetime_minute": minute_key(DROPOFF),
         }
-    ).select(*FACT_COLUMNS)
+    ).select(*dict.fromkeys([*FACT_COLUMNS, day_col]))
 
 
 # ---------------------------------------------------------------- star queries

@@ -9,6 +9,7 @@ HDFS, S3), mapping an address prefix to a root folder.
 
 from __future__ import annotations
 
+import urllib.error
 import urllib.request
 
 
@@ -25,8 +26,10 @@ class HttpFetcher:
         request = urllib.request.Request(uri, headers=self.headers)
         try:
             return urllib.request.urlopen(request, timeout=self.timeout)
-        except TimeoutError as exc:
-            raise FetchTimeout(f"read timed out after {self.timeout:g} s") from exc
+        except (TimeoutError, urllib.error.URLError) as exc:
+            if isinstance(exc, TimeoutError) or isinstance(exc.reason, TimeoutError):
+                raise FetchTimeout(f"no answer within {self.timeout:g} s") from exc
+            raise
 
 
 class MirrorFetcher:

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 
 from tripyard.functions.codes import cast_code
 from tripyard.functions.timekeys import minute_key
-from tripyard.plans.star import DROPOFF, FACT_COLUMNS, PICKUP, TRIP_ID_DAY_FACTOR, file_offsets, with_trip_ids
+from tripyard.plans.star import DROPOFF, FACT_COLUMNS, PICKUP, day_id_base, file_offsets, with_trip_ids
 from tripyard.streaming.batches import BATCH_COL, batch_folder, read_batches
 
 
@@ -26,14 +26,13 @@ def _ids_for_batch(batch: DataFrame, sink_path: str, batch_id: int, spark: Spark
     """Trip ids as in the batch load; a day already written by earlier
     batches continues after the largest id those batches gave it."""
     offsets = file_offsets(batch)
-    day_key = F.date_format(F.col("source_day"), "yyyyMMdd").cast("long")
     try:
         earlier = (
             read_batches(spark, sink_path)
             .where(F.col(BATCH_COL) < batch_id)
             .join(offsets.select("source_day").distinct(), "source_day", "left_semi")
             .groupBy("source_day")
-            .agg((F.max(F.col("tripid") - day_key * F.lit(TRIP_ID_DAY_FACTOR)) + 1).alias("_base"))
+            .agg((F.max(F.col("tripid") - day_id_base(F.col("source_day"))) + 1).alias("_base"))
         )
         offsets = offsets.join(earlier, "source_day", "left").select(
             "source_day", "_file", (F.col("_offset") + F.coalesce("_base", F.lit(0))).alias("_offset")
