@@ -84,6 +84,7 @@ def test_demand_forecast_backtest(spark, sf001):
     )
     assert forecast.hour_start.min() >= dt.datetime(2032, 3, 25)
     assert forecast.hour_start.max() < dt.datetime(2032, 4, 1)
+    assert len(forecast) == 265 * 7 * 24 and not forecast.duplicated(["pulocationid", "hour_start"]).any()
     # weekly volume within 15% and zone volumes tracking the actual ones
     assert abs(forecast.forecast_pickups.sum() - actual.n.sum()) <= 0.15 * actual.n.sum()
     per_zone = actual.set_index("pulocationid").n.to_frame().join(

@@ -103,39 +103,38 @@ def duration_estimate_model(
     )
 
 
-def demand_forecast(
-    spark: SparkSession, tables_dir: str, history_weeks: int = 4, horizon_days: int = 7, data_end=None
-) -> DataFrame:
+def demand_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 7, data_end=None) -> DataFrame:
     """Seasonal forecast of pickups per zone and hour for the days after the data.
 
-    For every zone and (ISO weekday, hour) slot, the forecast is the mean
-    number of pickups in that slot over the last ``history_weeks`` weeks
-    before ``data_end`` (default: the last landed folder day). The future
-    hours are generated in parallel and matched to the profile by an
-    equi-join on the slot. Slots without history forecast zero and are left
-    out.
+    For every zone of the lookup and every future hour, the forecast is the
+    mean number of pickups in that hour of that weekday over the whole
+    history: from the first landed folder day to ``data_end`` (default: the
+    last one). Hours without a pickup in the history forecast zero.
     """
     trips = read_source_table(spark, tables_dir, "trip_records")
-    if data_end is None:
-        data_end = trips.agg(F.max("source_day")).first()[0]
-    end, _ = validate_window(data_end, data_end)
-    start = end - dt.timedelta(days=7 * history_weeks - 1)
+    first, last = trips.agg(F.min("source_day"), F.max("source_day")).first()
+    start, end = validate_window(first or data_end, data_end or last)
+    days = spark.range((end - start).days + 1).select(
+        iso_weekday(F.date_add(F.lit(start), F.col("id").cast("int"))).alias("weekday")
+    )
     lo = F.lit(start.isoformat() + " 00:00:00").cast("timestamp_ntz")
-    hi = F.lit((end + dt.timedelta(days=1)).isoformat() + " 00:00:00").cast("timestamp_ntz")
+    origin = F.lit((end + dt.timedelta(days=1)).isoformat() + " 00:00:00").cast("timestamp_ntz")
     profile = (
-        trips.where((F.col(PICKUP) >= lo) & (F.col(PICKUP) < hi))
-        .groupBy(
-            "pulocationid",
-            iso_weekday(F.to_date(PICKUP)).alias("weekday"),
-            F.hour(PICKUP).alias("hour"),
-        )
-        .agg((F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("forecast_pickups"))
+        trips.where((F.col(PICKUP) >= lo) & (F.col(PICKUP) < origin))
+        .groupBy("pulocationid", iso_weekday(F.to_date(PICKUP)).alias("weekday"), F.hour(PICKUP).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("pickups"))
+        .join(days.groupBy("weekday").agg(F.count(F.lit(1)).alias("times")), "weekday")
+        .select("pulocationid", "weekday", "hour", (F.col("pickups") / F.col("times")).alias("forecast_pickups"))
     )
-    origin = F.lit((end + dt.timedelta(days=1)).isoformat() + " 00:00:00").cast("timestamp_ntz")
-    future = spark.range(horizon_days * 24).select(
-        (origin + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("hour_start")
-    ).select("hour_start", iso_weekday(F.to_date("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour"))
-    return (
-        future.join(profile, ["weekday", "hour"])
-        .select("pulocationid", truncate_ntz("hour_start", "hour").alias("hour_start"), "forecast_pickups")
+    zones = read_source_table(spark, tables_dir, "taxi_zones").select(F.col("locationid").alias("pulocationid")).distinct()
+    future = zones.withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(horizon_days * 24 - 1)))).select(
+        "pulocationid", (origin + F.make_dt_interval(hours=F.col("id"))).alias("hour_start")
+    )
+    slots = future.select(
+        "*", iso_weekday(F.to_date("hour_start")).alias("weekday"), F.hour("hour_start").alias("hour")
+    )
+    return slots.join(profile, ["pulocationid", "weekday", "hour"], "left").select(
+        "pulocationid",
+        truncate_ntz("hour_start", "hour").alias("hour_start"),
+        F.coalesce("forecast_pickups", F.lit(0.0)).alias("forecast_pickups"),
     )
