@@ -124,8 +124,8 @@ def cascade_order(sample: Sequence[bytes | None], rules: Sequence[Rule] = RULES)
 
 def sampled_order(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES) -> tuple[int, ...]:
     """``cascade_order`` on the first SAMPLE_ROWS rows; it decides only in which order the rules run."""
-    sample = docs.select(F.col(text_col).cast("binary").alias("text")).limit(SAMPLE_ROWS).toArrow()
-    return cascade_order(sample.column("text").to_pylist(), rules)
+    sample = docs.select(F.col(text_col).cast("binary")).take(SAMPLE_ROWS)  # reads no more partitions than it needs
+    return cascade_order([text and bytes(text) for (text,) in sample], rules)
 
 
 def first_failure(text: Column, order: Sequence[int], rules: Sequence[Rule] = RULES) -> Column:
