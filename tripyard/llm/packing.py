@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 OPEN_WINDOWS = 2048  # partly filled windows a task holds before it closes them
 TEXT_BYTES = 4 << 20  # of texts tokenized at once
 KNOWN_WORDS = 800_000  # whose ids a worker remembers before it starts afresh
+WORDS_TOGETHER = 500  # new words tokenized as one text
 MARKS_TOGETHER = re.compile(r"(?:[^\w\s]|_)[.,] ")
 Piece = tuple[int, int, np.ndarray]  # row in its batch, start in its document, token ids
 
@@ -131,7 +132,9 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_str(content)
         self.model.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # word -> its ids, as little-endian unsigned 32-bit numbers
+        self.ends_word = np.zeros(self.model.get_vocab_size(), bool)
+        self.ends_word[[at for token, at in self.model.get_vocab().items() if token.endswith("</w>")]] = True
 
     @staticmethod
     def _words(text: str) -> list[str]:
@@ -140,15 +143,31 @@ class WordTokens:
             text = text.replace(". ", " . ").replace(", ", " , ")
         return text.split(" ")
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text, as little-endian unsigned 32-bit numbers."""
         split = [self._words(text) for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+        new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = list(set(chain.from_iterable(split)))
-        encoded = self.model.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, found.ids) for word, found in zip(new, encoded))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+            new = set().union(*split)
+        plain = [word for word in new if word.isalpha()]
+        for at in range(0, len(plain), WORDS_TOGETHER):
+            self._learn_together(plain[at : at + WORDS_TOGETHER])
+        self._learn([word for word in new if word not in self.known])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[str]) -> None:
+        encoded = self.model.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(words, encoded))
+
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words as one text and cut its ids where words end; no word is learnt if their number differs."""
+        (found,) = self.model.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) == len(words):
+            packed = ids.tobytes()
+            self.known.update((word, packed[start:end]) for word, start, end in zip(words, [0, *ends], ends))
 
 
 def pack(
@@ -176,6 +195,7 @@ def pack(
 
         model = word_tokens(shared.value)
         packer, names, sizes = Packer(window), {}, {}
+        end = np.uint32(end_id).astype("<u4").tobytes()
         task = TaskContext.get().partitionId() << 33
         sequence = seen = 0
         type_ = None
@@ -212,7 +232,7 @@ def pack(
                 if size < TEXT_BYTES and i + 1 < batch.num_rows:
                     continue
                 for tokens in model.encode(texts):
-                    ids = np.array([*tokens, end_id], "<u4")
+                    ids = np.frombuffer(tokens + end, "<u4")
                     sizes[seen] = len(ids)
                     packer.add(seen, ids)
                     seen += 1
