@@ -31,6 +31,7 @@ SKETCH_WORDS = 8  # 512 parity bits
 _SKETCH_TYPE = ", ".join(f"o{i}: long" for i in range(SKETCH_WORDS))
 _SIGNATURE = f"struct<n_shingles: long, set_hash: binary, bands: array<long>, {_SKETCH_TYPE}>"
 BLOCK_SHINGLES = 1 << 17  # of a bucket's members compared at once: 1 MB
+PAIRS_AT_ONCE = 1 << 18  # of two blocks' members, however short their texts are: 2 MB
 BROADCAST_IDS = 4_000_000  # 8-byte ids: 32 MB
 _BLOCK = 1 << 15  # shingles hashed at once, so that the values stay in the CPU's cache
 
@@ -163,13 +164,20 @@ def candidates(x: Block, y: Block, bucket: int, centre_root: int, most: int) ->
     counts in the first bucket that it shares, and once if neither member is
     in the centre's component.
     """
-    bits = sum(np.bitwise_count(x.sketches[:, i, None] ^ y.sketches[None, :, i]).astype(np.int16) for i in range(SKETCH_WORDS))
-    once = (y.roots == centre_root)[None, :] | (x.classes[:, None] < y.classes[None, :])
-    new = (x.tested[:, None] != y.classes[None, :]) & (x.classes[:, None] != y.tested[None, :])
-    i, j = np.nonzero((bits <= most) & (x.roots[:, None] != y.roots[None, :]) & once & new)
-    first = x.bands[i, (x.bands[i] == y.bands[j]).argmax(axis=1)] == bucket
-    i, j = i[first], j[first]
-    order = np.argsort(bits[i, j], kind="stable")
+    found = []
+    step = max(1, PAIRS_AT_ONCE // max(1, len(y.classes)))
+    for at in range(0, len(x.classes), step):
+        part = slice(at, at + step)
+        bits = np.zeros((len(x.classes[part]), len(y.classes)), np.int16)
+        for word in range(SKETCH_WORDS):
+            bits += np.bitwise_count(x.sketches[part, word, None] ^ y.sketches[None, :, word])
+        once = (y.roots == centre_root)[None, :] | (x.classes[part, None] < y.classes[None, :])
+        new = (x.tested[part, None] != y.classes[None, :]) & (x.classes[part, None] != y.tested[None, :])
+        i, j = np.nonzero((bits <= most) & (x.roots[part, None] != y.roots[None, :]) & once & new)
+        first = x.bands[at + i, (x.bands[at + i] == y.bands[j]).argmax(axis=1)] == bucket
+        found.append((at + i[first], j[first], bits[i[first], j[first]]))
+    i, j, bits = map(np.concatenate, zip(*found))
+    order = np.argsort(bits, kind="stable")
     return i[order], j[order]
 
 

@@ -13,8 +13,8 @@ import xxhash
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD_AGAIN = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
-SLICE_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+SLICE_BYTES = 1 << 20
+KNOWN_WORDS = 200_000
 
 
 class WordHashes(dict):
