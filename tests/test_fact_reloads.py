@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.plans.ingest import _copy_one
 from tripyard.plans.loads import load_trip_facts
-from tripyard.sources.fetch import FetchTimeout, HttpFetcher
+from tripyard.sources.fetch import FetchTimeout, HttpFetcher, MirrorFetcher, split_location
 from tripyard.sources.files import day_folder
 from tripyard.sources.tables import read_source_table
 
@@ -91,3 +91,18 @@ def test_connection_timeout_is_a_timeout(monkeypatch, error):
     monkeypatch.setattr(urllib.request, "urlopen", fail)
     with pytest.raises(FetchTimeout):
         HttpFetcher().open("http://source.example/file")
+
+
+@pytest.mark.parametrize("name", ["a b.parquet", "part#1.parquet", "100%20.parquet"])
+def test_file_names_are_kept_as_they_are(tmp_path, name):
+    (tmp_path / "source").mkdir()
+    (tmp_path / "source" / name).write_bytes(b"rows")
+    fetcher = MirrorFetcher("https://data/", str(tmp_path / "source"))
+    assert _copy_one(fetcher, f"https://data/{name}", f"file://{tmp_path}/landed/{name}") == 4
+    assert (tmp_path / "landed" / name).read_bytes() == b"rows"
+
+
+def test_one_root_serves_spark_and_the_copies():
+    assert split_location("s3a://lake/land/2032/01/01/a b#1.parquet") == ("s3://lake", "land/2032/01/01/a b#1.parquet")
+    assert split_location("hdfs://name:8020/land/a") == ("hdfs://name:8020", "land/a")
+    assert split_location("/land/a") == split_location("file:/land/a") == split_location("file:///land/a") == ("file:///", "/land/a")

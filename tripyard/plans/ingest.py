@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.timekeys import shift_years_py, validate_window
 from tripyard.plans.landing_audit import latest_listing, parquet_entries
 from tripyard.session import ship_package
+from tripyard.sources.fetch import open_location
 
 STATUS_SCHEMA = (
     "target_day date, source_day date, name string, size_bytes bigint, status string, error string"
@@ -85,9 +86,7 @@ def target_path(landing_root: str, day: dt.date, name: str) -> str:
 
 
 def _copy_one(fetcher, uri: str, dest: str) -> int:
-    from pyarrow import fs
-
-    filesystem, path = fs.FileSystem.from_uri(dest if "://" in dest else "file://" + dest)
+    filesystem, path = open_location(dest)
     folder = path.rsplit("/", 1)[0]
     filesystem.create_dir(folder, recursive=True)
     tmp = f"{folder}/.{path.rsplit('/', 1)[1]}.{uuid.uuid4().hex}.inprogress"
@@ -173,11 +172,12 @@ def land_days(
     return copy_files(build_manifest(days, listing), landing_root, fetcher, status_path, concurrency)
 
 
-def land_day(spark, listing, day, landing_root, fetcher, status_path) -> DataFrame:
+def land_day(spark, listing, day, landing_root, fetcher, status_path, concurrency: int = 10) -> DataFrame:
     """Land one day: its listed .parquet files go to ``YYYY/MM/DD`` of the
-    same day. A day without listing entries gives no rows."""
+    same day, up to ``concurrency`` at a time. A day without listing entries
+    gives no rows."""
     d, _ = validate_window(day, day)
-    return land_days(spark, listing, plan_days(spark, d, d), landing_root, fetcher, status_path, 1)
+    return land_days(spark, listing, plan_days(spark, d, d), landing_root, fetcher, status_path, concurrency)
 
 
 def land_range(

@@ -43,11 +43,28 @@ class MirrorFetcher:
         return f"{self.root}/{uri[len(self.prefix):].lstrip('/')}"
 
     def open(self, uri: str):
-        from pyarrow import fs
-
-        filesystem, path = fs.FileSystem.from_uri(_as_uri(self.path_of(uri)))
+        filesystem, path = open_location(self.path_of(uri))
         return filesystem.open_input_stream(path)
 
 
-def _as_uri(path: str) -> str:
-    return path if "://" in path else "file://" + path
+def split_location(location: str) -> tuple[str, str]:
+    """(address of the file system, plain path in it); Spark's ``s3a://`` and ``s3n://`` are S3.
+
+    Only the first part is an address, so file names may hold spaces, ``#`` or ``%``.
+    """
+    scheme, found, rest = location.partition("://")
+    if not found or scheme == "file":
+        return "file:///", rest if found else location.removeprefix("file:")
+    host, _, path = rest.partition("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}", path
+
+
+def open_location(location: str):
+    """(pyarrow file system, path in it) of a local path or an address."""
+    from pyarrow import fs
+
+    root, path = split_location(location)
+    if root == "file:///":
+        return fs.LocalFileSystem(), path
+    filesystem, base = fs.FileSystem.from_uri(root)
+    return filesystem, f"{base.rstrip('/')}/{path}"
