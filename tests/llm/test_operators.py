@@ -162,6 +162,21 @@ def test_main_text_leaves_out_what_stands_around():
     assert html_text.main_text("<div><p>" * 2000 + "deep") == "deep"
 
 
+def test_main_text_keeps_all_parts_of_nested_articles():
+    # made-up pages
+    long = "A long part, with commas, and more, " * 40
+    parts = f"""<div>Intro</div><section><h2>Short</h2><p>Brief.</p></section><ul><li>Item</li><li><a href=/s>Source</a></li></ul>
+    <section><div><p>{long}</p><p>{long}</p></div></section><section><p>End.</p></section>"""
+    texts = ["Intro", "Short", "Brief.", "Item", "Source", long.strip(), long.strip(), "End."]
+    article = f"<article><header><h1>Headline</h1></header>{parts}</article>"
+    around = "<div><a href=/>Home</a> <a href=/n>News</a></div>"
+    for page in (article, f"<main>{article}</main>", f"<div>{article}</div><div><article><p>Second</p></article></div>"):
+        second = ["Second"] * ("Second" in page)
+        assert html_text.main_text(f"<body>{around}{page}{around}</body>").split("\n\n") == ["Headline", *texts, *second]
+    assert html_text.main_text(f"<body>{around}{parts}{around}</body>").split("\n\n") == texts
+    assert html_text.main_text(f"<div><p>{long}</p></div><h2>Sources</h2><ul><li><a>One</a><li><a>Two</a></ul>").endswith("Sources\n\nOne\n\nTwo")
+
+
 def test_topk_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i // 2 if i < 8 else i, rng.integers(-3, 4, 6).tolist()) for i in range(400)] + [(500, None), (None, [1] * 6), (600, [2, 2])]

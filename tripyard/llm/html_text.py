@@ -2,7 +2,8 @@
 
 Blocks of text pass points for their length and commas to the elements
 above them, discounted by the share of their text that is links. The element
-with most points is the article; siblings that score alike are kept with it.
+with most points shows where the article is. All text of the <article> or
+<main> around it is kept, and without one all text of the page but menus.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ _BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = _HEADINGS | {"p", "pre", "blockquote"}
+_ITEMS = {"li", "dt", "dd", "td", "th"}
 # Open elements that a new element of the kind ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"ul", "ol", "dl", "table", "body", "html", "article", "section", "div", "main"}
@@ -42,12 +45,14 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class _Element:
-    __slots__ = ("name", "above", "skipped", "in_link", "score")
+    __slots__ = ("name", "above", "skipped", "in_link", "score", "article")
 
     def __init__(self, name: str, above: _Element | None, skipped: bool):
         self.name, self.above, self.skipped = name, above, skipped
         self.in_link = name == "a" or bool(above and above.in_link)
         self.score = 0.0
+        #: The outermost <article> or <main> around it.
+        self.article = above and above.article or (self if name in ("article", "main") else None)
 
 
 class _Page:
@@ -139,6 +144,20 @@ class _Page:
             self.parts, self.linked = [], 0
 
 
+def _is_inside(element: _Element | None, outer: _Element) -> bool:
+    while element and element is not outer:
+        element = element.above
+    return element is outer
+
+
+def _is_beside(holder: _Element, article: _Element, least: float) -> bool:
+    """Whether a block is prose next to the article or in a neighbour of at least so many points."""
+    at = holder
+    while at and at.above is not article.above:
+        at = at.above
+    return bool(at) and (at.score >= least or at.name in _PROSE)
+
+
 def main_text(source: str | None) -> str:
     """The article of a page: its blocks in page order, joined by an empty line.
 
@@ -147,27 +166,30 @@ def main_text(source: str | None) -> str:
     and white space inside a block becomes one space. Empty if there is none.
     """
     page = _Page(source or "")
-    held: list[_Element] = []
+    scored: list[_Element] = []
     for holder, text, linked in page.blocks:
         points = (1 + text.count(",") + len(text) / 100) * (1 - min(1.0, linked / len(text)))
-        at, share = holder.above if holder.name in _HEADINGS | {"p", "pre", "li", "td", "blockquote"} else holder, 1.0
+        at, share = holder.above if holder.name in _PROSE | {"li", "td"} else holder, 1.0
         while at and share > 0.1:
             if not at.score:
-                held.append(at)
+                scored.append(at)
             at.score += points * share
             at, share = at.above, share / 2
-    if not held:
-        return "\n\n".join(text for _, text, _ in page.blocks)
-    best = max(held, key=lambda element: element.score)
-    kept = {id(best)} | {id(x) for x in held if x.above is best.above and x.score >= 0.2 * best.score}
-    chosen = []
+    best = max(scored, key=lambda element: element.score, default=page.top)
+    mixed = {holder.above for holder, text, linked in page.blocks if holder.name in _ITEMS and 2 * linked < len(text)}
+    chosen, titled = [], False
     for holder, text, linked in page.blocks:
-        at = holder
-        while at and id(at) not in kept:
-            at = at.above
-        sibling = holder.above is best.above and holder is not best and holder.name in _HEADINGS | {"p", "pre", "blockquote"}
-        if at or (sibling and best.above and 2 * linked < len(text)):
+        # Links are a menu unless they stand in the article, under a heading or in a list with other text.
+        links = 2 * linked >= len(text) and holder.name not in _PROSE
+        menu = links and not titled and not (holder.name in _ITEMS and holder.above in mixed)
+        if best.article:
+            apart = holder.article is not best.article
+            kept = not (apart and menu) and (holder.article or _is_beside(holder, best.article, 0.2 * best.score))
+        else:
+            kept = not menu or not best.score or _is_inside(holder, best)
+        if kept:
             chosen.append(text)
+        titled = bool(kept) and (holder.name in _HEADINGS or (titled and links))
     return "\n\n".join(chosen)
 
 
