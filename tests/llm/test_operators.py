@@ -177,6 +177,19 @@ def test_main_text_keeps_all_parts_of_nested_articles():
     assert html_text.main_text(f"<div><p>{long}</p></div><h2>Sources</h2><ul><li><a>One</a><li><a>Two</a></ul>").endswith("Sources\n\nOne\n\nTwo")
 
 
+def test_main_text_keeps_parts_named_like_what_stands_around():
+    # a made-up page
+    parts = """<h2 id="related-work">Related work</h2><p id="share">Others, too.</p><h2 class="comments" id="comments">Comments</h2>
+    <section id="search-algorithms"><h3>Search</h3><p>Trees <span class="search">find</span> things.</p></section>
+    <div id="navigation"><p>Stars, <a href=/m>maps</a> and a compass.</p></div><p title="hidden gems" aria-hidden="false">Gems.</p>"""
+    texts = ["Related work", "Others, too.", "Comments", "Search", "Trees find things.", "Stars, maps and a compass.", "Gems."]
+    around = """<div id="related"><ul><li><a href=/1>One more</a></li></ul></div><div class="share-buttons">Share this</div>
+    <div class="post-comments" id="comments"><p>Nice, really</p></div><h2 hidden>Hidden</h2><p class="ad">Buy, now</p>"""
+    assert html_text.main_text(f"<article>{parts}{around}</article>").split("\n\n") == texts
+    section = "<section id='search-algorithms'><h1>Search</h1><p>Trees find things.</p></section><div id='sidebar'>Side</div>"
+    assert html_text.main_text(f"<body>{section}</body>") == "Search\n\nTrees find things."
+
+
 def test_topk_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i // 2 if i < 8 else i, rng.integers(-3, 4, 6).tolist()) for i in range(400)] + [(500, None), (None, [1] * 6), (600, [2, 2])]

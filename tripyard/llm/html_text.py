@@ -35,17 +35,25 @@ _ITEMS = {"li", "dt", "dd", "td", "th"}
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _SCOPES = {"ul", "ol", "dl", "table", "body", "html", "article", "section", "div", "main"}
 # Words in class, id or role that mark what stands around an article.
-_AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
+_WORDS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
     r"signup|comments?|disqus|respon(?:d|ses)|replies|side-?bar|widget|related|recommend\w*|share|social|nav\w*|menu|"
-    r"breadcrumbs?|pagination|pager|footer|masthead|complementary|navigation|contentinfo|search)(?:$|[\s_-])",
-    re.I,
+    r"breadcrumbs?|pagination|pager|footer|masthead|complementary|navigation|contentinfo|search)"
 )
-_MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|\b(hidden|aria-hidden\s*=\s*"?true)\b""", re.I)
+_AROUND = re.compile(rf"(?:^|[\s_-]){_WORDS}(?:$|[\s_-])", re.I)
+# A class or role made of such words and names of boxes only.
+_BOXES = r"(?:area|articles?|bar|block|body|box|buttons?|container|content|form|items?|links?|list|posts?|section|slot|wrap|wrapper)"
+_WHOLLY_AROUND = re.compile(rf"(?<!\S)(?:{_BOXES}[_-]+)*{_WORDS}(?:[_-]+(?:{_WORDS}|{_BOXES}))*(?!\S)", re.I)
+_MARKED = re.compile(r"class|id|role|hidden", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+
+
+def _is_hidden(marks: dict[str, str]) -> bool:
+    return "hidden" in marks or marks.get("aria-hidden", "").lower() == "true" or marks.get("class", "").lower() == "hidden"
 
 
 class _Element:
-    __slots__ = ("name", "above", "skipped", "in_link", "score", "article")
+    __slots__ = ("name", "above", "skipped", "in_link", "score", "article", "in_prose", "doubt", "length", "linked")
 
     def __init__(self, name: str, above: _Element | None, skipped: bool):
         self.name, self.above, self.skipped = name, above, skipped
@@ -53,6 +61,10 @@ class _Element:
         self.score = 0.0
         #: The outermost <article> or <main> around it.
         self.article = above and above.article or (self if name in ("article", "main") else None)
+        self.in_prose = name in _HEADINGS or name == "p" or bool(above and above.in_prose and name not in _BLOCKS)
+        #: The innermost element around it, or itself, that may not belong to the article, and the text in that.
+        self.doubt = above and above.doubt
+        self.length = self.linked = 0
 
 
 class _Page:
@@ -63,6 +75,7 @@ class _Page:
         self.blocks: list[tuple[_Element, str, int]] = []
         self.parts: list[str] = []
         self.linked = 0
+        self.doubts: list[_Element] = []
         at = 0
         while token := _TOKENS.match(source, at):
             at = token.end()
@@ -81,6 +94,7 @@ class _Page:
             elif name:
                 self._open(name, attributes)
         self._end_block()
+        self._settle_doubts()
 
     def _open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
@@ -92,16 +106,57 @@ class _Page:
             self.parts.append(" ")
         if name in _VOID:
             return
-        marks = [next(filter(None, m), "") for m in _MARKS.findall(attributes)] if attributes else []
-        around = name not in ("html", "body", "article", "main") and any(
-            _AROUND.search(m) or m.lower().startswith(("hidden", "aria-hidden")) for m in marks
-        )
-        skipped = self.now.skipped or name in _NOT_ARTICLE or around
+        marks = {}
+        if attributes and _MARKED.search(attributes):
+            marks = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
+        sure, doubtful = self._stands_around(name, marks)
+        skipped = self.now.skipped or name in _NOT_ARTICLE or sure
         if name == "header":  # a site's header, or the head of an article, of which the headline counts
             skipped = True
-        if name in _HEADINGS and self._in_article_header():
+        if name in _HEADINGS and not _is_hidden(marks) and self._in_article_header():
             skipped = False
         self.now = _Element(name, self.now, skipped)
+        if doubtful and not skipped:
+            self.now.doubt = self.now
+            self.doubts.append(self.now)
+
+    def _stands_around(self, name: str, marks: dict[str, str]) -> tuple[bool, bool]:
+        """Whether an element surely, or perhaps, stands around the article by its marks.
+
+        Ids are often made from headings, so in an article or section an id
+        says little by itself, and neither does a part of a class. Headings
+        and the phrases in prose always belong to the text around them.
+        """
+        if not marks or name in ("html", "body", "article", "main"):
+            return False, False
+        if _is_hidden(marks):
+            return True, False
+        if name in _HEADINGS or (self.now.in_prose and name not in _BLOCKS):
+            return False, False
+        classes, own_id = marks.get("class", ""), marks.get("id", "")
+        if _WHOLLY_AROUND.search(classes) or _WHOLLY_AROUND.search(marks.get("role", "")):
+            return True, False
+        by_class, by_id = bool(_AROUND.search(classes)), bool(_AROUND.search(own_id))
+        if name not in _BLOCKS or name == "p":
+            return False, False
+        in_text = self.now.article or name == "section" or "section" in classes.lower().split()
+        sure = by_class and by_id if in_text else by_class or by_id
+        return sure, by_class or by_id
+
+    def _settle_doubts(self) -> None:
+        """Drop the doubtful elements whose text is mostly links."""
+        for holder, text, linked in self.blocks:
+            if holder.doubt:
+                holder.doubt.length += len(text)
+                holder.doubt.linked += linked
+        for element in reversed(self.doubts):
+            if outer := element.above.doubt:
+                outer.length += element.length
+                outer.linked += element.linked
+        for element in self.doubts:
+            outer = element.above.doubt
+            element.skipped = 2 * element.linked >= element.length or bool(outer and outer.skipped)
+        self.blocks = [block for block in self.blocks if not (block[0].doubt and block[0].doubt.skipped)]
 
     def _in_article_header(self) -> bool:
         at = self.now
