@@ -268,6 +268,19 @@ def test_personal_data_is_found_and_redacted(docs, none):
     assert pii.with_spans(none).collect() == []
 
 
+@pytest.mark.parametrize("n_phones", [5, 400])
+def test_national_phone_numbers_are_found_however_common(spark, n_phones):
+    # made-up numbers and addresses
+    formats = ["({a}) 555-{b}", "{a}-555-{b}", "030 {b}{a}", "01 23 45 67 {c}", "phone number: {a}555{b}", "Konto {a}{b}{b}"]
+    numbers = [f.format(a=200 + i, b=1000 + i, c=10 + i % 90) for i in range(n_phones) for f in formats]
+    found = [f"Ask at {number}, please" for number in numbers] + [f"write to jörg{i}@bücher.example" for i in range(n_phones)]
+    plain = [f"order {7_000_000_000 + i}, hotel {1_000_000 + i}, on 2031-01-{10 + i % 20}" for i in range(200)]
+    rows = [(text, True) for text in [*found, "call +1 (826) 555-4081", "ann@mail.example.org"]] + [(text, False) for text in plain]
+    docs = spark.createDataFrame(rows, "text string, personal boolean")
+    for row in pii.with_spans(docs).select("doc.*", F.concat("strict_spans", "added_spans").alias("spans")).collect():
+        assert len(row.spans) == row.personal, row
+
+
 def test_archives_return_every_page(spark, tmp_path):
     # made-up payloads, one of which looks like an archive record itself
     rows = [(3, "http://b.example/x", "same"), (2, "http://a.example/", "same"), (2, "http://a.example/", "same"), (5, None, None)]
