@@ -213,6 +213,14 @@ def test_quality_verdict_does_not_depend_on_the_order(docs, none):
     assert quality_rules.passing(none).collect() == []
 
 
+def test_order_of_rules_fits_the_whole_table(spark, none):
+    good = prose(6, 40)
+    rows = [(good,)] * 600 + [(good.replace(" ", "!! "),)] * 3000  # sorted by source, and only the second one shouts
+    order = quality_rules.sampled_order(spark.createDataFrame(rows, "text string"))
+    assert quality_rules.RULES[order[0]].name == "exclamations" and sorted(order) == list(range(len(quality_rules.RULES)))
+    assert quality_rules.sampled_order(none) == tuple(range(len(quality_rules.RULES)))
+
+
 def test_repeated_windows_are_counted_like_by_hand():
     words = (prose(4, 30) + " " + prose(5, 12) + " x " + prose(5, 12) + " y").split()
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]

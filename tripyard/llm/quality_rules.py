@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import operator
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,23 +109,34 @@ RULES = (
 )
 
 
-def cascade_order(sample: Sequence[bytes | None], rules: Sequence[Rule] = RULES) -> tuple[int, ...]:
-    """Indexes of the rules by falling share of rejected texts per second, measured on a sample."""
-    worth = []
-    for i, rule in enumerate(rules):
-        texts = [Measures(text) for text in sample]
-        for text in texts:
-            text.words  # every rule needs the words, so no rule is charged for them
-        began = time.perf_counter()
-        rejected = sum(map(rule.rejects, texts))
-        worth.append((-rejected / (time.perf_counter() - began + 1e-9), i))
-    return tuple(i for _, i in sorted(worth))
-
-
 def sampled_order(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES) -> tuple[int, ...]:
-    """``cascade_order`` on the first SAMPLE_ROWS rows; it decides only in which order the rules run."""
-    sample = docs.select(F.col(text_col).cast("binary")).take(SAMPLE_ROWS)  # reads no more partitions than it needs
-    return cascade_order([text and bytes(text) for (text,) in sample], rules)
+    """Indexes of the rules by falling share of rejected texts per second; it decides only in which order they run.
+
+    About SAMPLE_ROWS rows from all over the table are tried where they lie,
+    so the order fits tables sorted by source and no text leaves its task.
+    """
+
+    def trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rejected, seconds = [0] * len(rules), [0.0] * len(rules)
+        for batch in batches:
+            sample = batch.column(0).to_pylist()
+            for i, rule in enumerate(rules):
+                texts = [Measures(text) for text in sample]
+                for text in texts:
+                    text.words  # every rule needs the words, so no rule is charged for them
+                began = time.perf_counter()
+                rejected[i] += sum(map(rule.rejects, texts))
+                seconds[i] += time.perf_counter() - began
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(len(rules)), pa.int64()), pa.array(rejected, pa.int64()), pa.array(seconds, pa.float64())],
+            names=["rule", "rejected", "seconds"],
+        )
+
+    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    sample = docs.select(F.col(text_col).cast("binary")).sample(share, seed=1)
+    tried = sample.mapInArrow(trial, "rule long, rejected long, seconds double").groupBy("rule").agg(F.sum("rejected"), F.sum("seconds"))
+    worth = {rule: rejected / (seconds + 1e-9) for rule, rejected, seconds in tried.collect()}
+    return tuple(sorted(range(len(rules)), key=lambda i: (-worth.get(i, 0.0), i)))
 
 
 def first_failure(text: Column, order: Sequence[int], rules: Sequence[Rule] = RULES) -> Column:
