@@ -1,19 +1,23 @@
 """The operators of this package applied to whole tables, with production settings.
 
 Each job is a function of (spark, tables_dir) that reads ``documents``,
-``pages`` or ``embeddings`` below ``tables_dir`` and returns one row per
+``pages``, ``embeddings`` or ``benchmark`` below ``tables_dir`` and returns one row per
 input row, piece or result, with digests in place of long outputs so that
 results of different runs and systems can be compared.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import (
     byte_bpe,
+    decontamination,
     html_text,
+    importance_sampling,
     license_scan,
     near_dedup,
     ngram_lm,
@@ -21,6 +25,7 @@ from tripyard.llm import (
     pii,
     quality_rules,
     topk_search,
+    vector_codes,
     warc,
 )
 from tripyard.session import new_run_dir
@@ -149,3 +154,42 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.capture_index(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "record_offset"
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of ten words, or whole shorter items, of the benchmark."""
+    docs, items = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.find_benchmark_passages(docs, items)
+    n_hit = decontamination.words_hit(F.col("hits"))
+    ids = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents of 20 words and more, by likeness to the benchmark's words."""
+    docs, items = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance_sampling.resample(docs, items)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in 16 bytes, with its error and that of all embeddings of its label."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", "label", vector_codes.whole_components(F.col("embedding")).alias("vector")
+    )
+    coded, books = vector_codes.compress(vectors, "vec_id", "vector")
+    entries = ",".join(str(int(x)) for x in books.ravel())
+    by_label = coded.groupBy(F.col("source.label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("source.label").eqNullSafe(F.col("of_label"))).select(
+        "source.vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
