@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "taxi_zones", "source_files", "copy_log", "run_requests", "books")
+TABLES = ("trip_records", "taxi_zones", "source_files", "copy_log", "run_requests", "fact_loads", "books")
 
 
 def data_root() -> str:

@@ -88,7 +88,8 @@ def test_trip_fact_stream_keeps_ids_unique_when_a_day_spans_batches(spark, sf001
     from pyspark.sql import functions as F
 
     from tripyard.sources.tables import read_source_table
-    from tripyard.streaming import read_stream_facts, start_trip_fact_stream
+    from tripyard.streaming import start_trip_fact_stream
+    from tripyard.streaming.trip_facts import add_batch
 
     trips = read_source_table(spark, sf001, "trip_records").where("source_day <= DATE'2032-01-02'")
     landing = tmp_path / "landing"
@@ -107,10 +108,12 @@ def test_trip_fact_stream_keeps_ids_unique_when_a_day_spans_batches(spark, sf001
             for f in (folder / f"p{part}").glob("*.parquet"):
                 f.rename(folder / f"file{part}.parquet")
     query = start_trip_fact_stream(
-        spark, str(landing), trips.schema, str(tmp_path / "sink"), str(tmp_path / "ckpt"), max_files_per_trigger=1
+        spark, str(landing), trips.schema, "stream_facts.facttrip", str(tmp_path / "ckpt"), max_files_per_trigger=1
     )
     query.awaitTermination()
     assert len(query.recentProgress) >= 4
-    facts = read_stream_facts(spark, str(tmp_path / "sink"))
+    facts = spark.table("stream_facts.facttrip")
     assert facts.count() == trips.count()
     assert facts.select("tripid").distinct().count() == facts.count()
+    add_batch(trips.limit(0), "stream_facts.facttrip", f"batch 0 of {tmp_path / 'ckpt'}")  # repeated after a stop
+    assert spark.table("stream_facts.facttrip").count() == trips.count()

@@ -1,38 +1,30 @@
 """Weighted PageRank by power iteration over DataFrames.
 
-Edges stay distributed; the rank vector has one row per node and is
-broadcast into each step after the node count is checked against a bound.
-Dangling nodes (no out-weight) spread their rank evenly over all nodes.
-Each step's ranks are checkpointed to the shared checkpoint folder, which
-cuts the lineage; the change over a few steps decides convergence.
+Edges and ranks stay distributed. The ranks, one row per node, are broadcast
+into a step while there are few of them and meet the edges in a shuffle
+beyond that. Dangling nodes (no out-weight) spread their rank evenly over all
+nodes. Each step is checkpointed to the shared folder, which cuts the lineage;
+only the sums that decide about dangling rank and convergence reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.operators.lookup import bounded_broadcast
 from tripyard.session import ensure_checkpoint_dir
 
-MAX_BROADCAST_NODES = 1_000_000
+BROADCAST_NODES = 1_000_000
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 400,
-    check_every: int = 2,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 400) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst, weight)`` -> ``(node, rank)``.
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) w(u,v) / W(u)
     + sum over dangling u of rank(u) / N). Edges touching unknown nodes are
-    dropped. Stops when the L1 change over ``check_every`` steps is below
-    ``tol`` or after ``max_iter`` steps. Each step is one job: it reads the
-    previous ranks once (a window over the N ranks supplies the dangling
-    mass) and checkpoints the new ones, so no step repeats earlier work.
+    dropped. Stops when the ranks change by less than ``tol`` in all between
+    two steps, or after ``max_iter`` steps.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -40,9 +32,8 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    if n > MAX_BROADCAST_NODES:
-        raise ValueError(f"{n} nodes exceed the rank-vector bound {MAX_BROADCAST_NODES}")
-    known = F.broadcast(nodes)
+    few = lambda frame: bounded_broadcast(frame, BROADCAST_NODES, known_rows=n)
+    known = few(nodes)
     e = (
         edges.join(known.withColumnRenamed("node", "src"), "src", "left_semi")
         .join(known.withColumnRenamed("node", "dst"), "dst", "left_semi")
@@ -53,50 +44,35 @@ def pagerank(
     transitions = (
         e.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).checkpoint()
     )
-    # Start from each node's share of the incoming weight, blended with the
-    # teleport term; it sums to 1 and lies closer to the answer than the
-    # uniform vector, which saves steps on a busy graph.
-    in_weight = e.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("_in_w"))
-    ranks = (
-        nodes.join(in_weight, "node", "left")
-        .select(
-            "node",
-            (
-                F.lit((1.0 - damping) / n)
-                + F.lit(damping)
-                * F.coalesce(F.col("_in_w") / F.sum("_in_w").over(Window.partitionBy()), F.lit(0.0))
-            ).alias("rank"),
-        )
-        .checkpoint()
-    )
-    anchor = ranks
-    teleport = (1.0 - damping) / n
-    everything = Window.partitionBy()
-    for step in range(1, max_iter + 1):
-        contrib = (
-            transitions.join(F.broadcast(ranks).withColumnRenamed("node", "src"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+
+    def step(incoming: DataFrame) -> tuple[DataFrame, float, float]:
+        """What flows into each node, its total, and how much of it is new; nodes nothing flows into get 0."""
+        flow = nodes.join(incoming, "node", "left").select(
+            "node", F.coalesce("flow", F.lit(0.0)).alias("flow"), F.coalesce("before", F.lit(0.0)).alias("before")
         )
+        flow = flow.checkpoint()
+        total, new = flow.agg(F.sum("flow"), F.sum(F.abs(F.col("flow") - F.col("before")))).first()
+        return flow, total, new
+
+    # Start from each node's share of the incoming weight: closer to the answer than equal ranks on a busy graph.
+    weight = e.agg(F.sum("weight")).first()[0] or 1.0
+    shares = e.groupBy(F.col("dst").alias("node")).agg((F.sum("weight") / weight).alias("flow"), F.lit(0.0).alias("before"))
+    flow, total, _ = step(shares)
+    for _ in range(max_iter):
         # Ranks sum to 1 and every node with out-edges passes all of its rank
         # on, so the rank held by dangling nodes is 1 minus what flowed.
-        flowed = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left").withColumn(
-            "_in", F.coalesce("_in", F.lit(0.0))
+        rank = F.lit((1.0 - damping) / n) + damping * (F.col("flow") + (1.0 - total) / n)
+        ranks = flow.select("node", rank.alias("rank"), "flow")
+        passed_on = (
+            transitions.join(few(ranks.select(F.col("node").alias("src"), "rank")), "src")
+            .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("flow"), F.lit(0.0).alias("before"))
+            .union(ranks.select("node", F.lit(0.0), "flow"))
+            .groupBy("node")
+            .agg(F.sum("flow").alias("flow"), F.sum("before").alias("before"))
         )
-        ranks = flowed.select(
-            "node",
-            (
-                F.lit(teleport)
-                + F.lit(damping) * (F.col("_in") + (F.lit(1.0) - F.sum("_in").over(everything)) / F.lit(n))
-            ).alias("rank"),
-        ).checkpoint()
-        if step % check_every == 0 or step == max_iter:
-            delta = (
-                ranks.join(anchor.withColumnRenamed("rank", "_old"), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-                .first()[0]
-            )
-            anchor = ranks
-            if delta is not None and delta < tol:
-                break
-    return ranks
+        before = total
+        flow, total, new = step(passed_on)
+        if damping * (new + abs(total - before)) < tol:
+            break
+    rank = F.lit((1.0 - damping) / n) + damping * (F.col("flow") + (1.0 - total) / n)
+    return flow.select("node", rank.alias("rank"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.functions.timekeys import shift_years_py, validate_window
-from tripyard.plans.landing_audit import latest_listing, parquet_entries
+from tripyard.plans.landing_audit import damaged_files, expand_run_days, latest_listing, parquet_entries, pending_files
 from tripyard.session import ship_package
 from tripyard.sources.fetch import open_location
 
@@ -85,7 +85,8 @@ def target_path(landing_root: str, day: dt.date, name: str) -> str:
     return f"{landing_root.rstrip('/')}/{day:%Y/%m/%d}/{name}"
 
 
-def _copy_one(fetcher, uri: str, dest: str) -> int:
+def _copy_one(fetcher, uri: str, dest: str, expected: int | None = None) -> int:
+    """Copy one file; it takes its place only if it is complete, and has the ``expected`` size if one is given."""
     filesystem, path = open_location(dest)
     folder = path.rsplit("/", 1)[0]
     filesystem.create_dir(folder, recursive=True)
@@ -102,6 +103,8 @@ def _copy_one(fetcher, uri: str, dest: str) -> int:
             announced = (getattr(src, "headers", None) or {}).get("Content-Length")
         if announced is not None and int(announced) != written:
             raise OSError(f"cut off after {written} of {announced} bytes")
+        if expected is not None and expected != written:
+            raise OSError(f"{written} bytes instead of the {expected} listed")
         filesystem.move(tmp, path)
     except BaseException:
         try:
@@ -121,7 +124,8 @@ def _copy_partition(landing_root: str, fetcher):
             for row in pdf.itertuples(index=False):
                 dest = target_path(landing_root, row.target_day, row.name)
                 try:
-                    size = _copy_one(fetcher, row.uri, dest)
+                    expected = getattr(row, "listed_bytes", None)
+                    size = _copy_one(fetcher, row.uri, dest, None if pd.isna(expected) else int(expected))
                     out.append((row.target_day, row.source_day, row.name, size, "success", None))
                 except (FetchTimeout, TimeoutError) as exc:
                     out.append((row.target_day, row.source_day, row.name, None, "timeout", str(exc) or "timeout"))
@@ -147,7 +151,9 @@ def copy_files(
     at a time, so at most ``concurrency`` files, and therefore days, are in
     flight; files are spread by (day, name), so a day holding most of the
     files is copied by every task instead of one. A failed or timed-out
-    file gets its status and the others carry on.
+    file gets its status and the others carry on. A manifest with
+    ``listed_bytes`` makes a copy of another size fail, which keeps the file
+    that was there.
     """
     if concurrency < 1:
         raise ValueError("concurrency must be >= 1")
@@ -254,8 +260,42 @@ def resume_runs(
     Files already landed are not touched. After these statuses join the
     copy log, a second restart finds nothing to copy.
     """
-    from tripyard.plans.landing_audit import expand_run_days, pending_files
+    pending = pending_files(expand_run_days(runs), listing, copy_log).join(runs.select("run_id", "requested_at"), "run_id")
+    first = F.min_by(F.struct("source_day", "uri"), F.struct("requested_at", "run_id"))  # if runs want different files
+    manifest = pending.groupBy("target_day", "name").agg(first.alias("f")).select("target_day", "f.source_day", "name", "f.uri")
+    return copy_files(manifest, landing_root, fetcher, status_path, concurrency)
+
 
-    pending = pending_files(expand_run_days(runs), listing, copy_log)
-    manifest = pending.select("target_day", "source_day", "name", "uri").dropDuplicates(["target_day", "name"])
+def repair_landing(
+    spark: SparkSession,
+    listing: DataFrame,
+    copy_log: DataFrame,
+    landing_root: str,
+    fetcher,
+    status_path: str,
+    concurrency: int = 10,
+) -> DataFrame:
+    """Copy landed files again whose size differs from the listed one; return the statuses.
+
+    A new copy replaces the old file only if it has the listed size. Other
+    files are not touched. Once these statuses are in the copy log, a second
+    run finds nothing to repair.
+    """
+    addresses = latest_listing(parquet_entries(listing)).select("source_day", "name", "uri")
+    manifest = damaged_files(listing, copy_log).join(addresses, ["source_day", "name"])
     return copy_files(manifest, landing_root, fetcher, status_path, concurrency)
+
+
+def as_attempts(statuses: DataFrame, copy_log: DataFrame, run_id: int) -> DataFrame:
+    """Copy statuses as rows of the copy log, numbered after its attempts."""
+    last = copy_log.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0]
+    now = F.current_timestamp().cast("timestamp_ntz")
+    rows = statuses.withColumns(
+        {
+            "attempt_id": F.monotonically_increasing_id() + last + 1,
+            "run_id": F.lit(run_id).cast("long"),
+            "started_at": now,
+            "finished_at": now,
+        }
+    )
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in copy_log.schema))

@@ -279,15 +279,16 @@ FROM run_requests r LEFT JOIN d USING (run_id) LEFT JOIN p USING (run_id)
 """
 
 
+def listed_sizes(listing: DataFrame) -> DataFrame:
+    """Size of every listed name of a day, by the entry listed last; the largest of equally late ones."""
+    last = F.max(F.struct("listed_at", "size_bytes")).alias("_last")
+    return listing.groupBy("source_day", "name").agg(last).select("source_day", "name", F.col("_last.size_bytes").alias("listed_bytes"))
+
+
 def size_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful copies whose written size differs from the listed size
     (the entry listed last; ties by the largest size)."""
-    listed = (
-        _table(spark, tables_dir, "source_files")
-        .groupBy("source_day", "name")
-        .agg(F.max(F.struct("listed_at", "size_bytes")).alias("_last"))
-        .select("source_day", "name", F.col("_last.size_bytes").alias("listed_bytes"))
-    )
+    listed = listed_sizes(_table(spark, tables_dir, "source_files"))
     ok = attempts(_table(spark, tables_dir, "copy_log")).where(F.col("status") == "success")
     return (
         ok.join(listed, ["source_day", "name"], "inner")
@@ -411,3 +412,46 @@ SELECT d.source_day, coalesce(p.listed, 0)::BIGINT AS listed_files, coalesce(p.l
        coalesce(p.listed, 0) = coalesce(p.landed, 0) AS complete
 FROM (SELECT DISTINCT source_day FROM source_files) d LEFT JOIN p USING (source_day)
 """
+
+
+def fact_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day in the fact table: its last successful load, the latest successful landing of its files, and whether
+    files landed after that load began, so that the day must be loaded again."""
+    done = lambda name: _table(spark, tables_dir, name).where(F.col("status") == "success")
+    loaded = done("fact_loads").groupBy("fact_day").agg(F.max("started_at").alias("last_load_at"))
+    landed = done("copy_log").groupBy(F.col("target_day").alias("fact_day")).agg(F.max("finished_at").alias("last_landed_at"))
+    late = F.coalesce(F.col("last_landed_at") > F.col("last_load_at"), F.lit(False))
+    return loaded.join(landed, "fact_day", "left").select("*", late.alias("needs_reload"))
+
+
+FACT_FRESHNESS_SQL = """
+SELECT fact_day, last_load_at, last_landed_at, coalesce(last_landed_at > last_load_at, false) AS needs_reload
+FROM (SELECT fact_day, max(started_at) AS last_load_at FROM fact_loads WHERE status = 'success' GROUP BY 1)
+LEFT JOIN (SELECT target_day AS fact_day, max(finished_at) AS last_landed_at FROM copy_log WHERE status = 'success' GROUP BY 1)
+USING (fact_day)
+"""
+
+
+def damaged_files(listing: DataFrame, copy_log: DataFrame) -> DataFrame:
+    """Landed files whose size is unknown or differs from the listed one.
+
+    The landed file is the one written by the latest successful attempt.
+    Files without a listing entry are left out.
+    """
+    last = F.max_by(F.struct("source_day", "size_bytes"), F.struct("started_at", "attempt_id"))
+    landed = copy_log.where(F.col("status") == "success").groupBy("target_day", "name").agg(last.alias("_last"))
+    return (
+        landed.select("target_day", "name", "_last.source_day", F.col("_last.size_bytes").alias("landed_bytes"))
+        .join(listed_sizes(listing), ["source_day", "name"])
+        .where(~F.col("landed_bytes").eqNullSafe(F.col("listed_bytes")))
+        .select("target_day", "name", "source_day", "landed_bytes", "listed_bytes")
+    )
+
+
+DAMAGED_FILES_SQL = """
+WITH l AS (SELECT source_day, name, arg_max(size_bytes, (listed_at, size_bytes)) AS listed_bytes FROM source_files GROUP BY 1, 2),
+c AS (SELECT target_day, name, source_day, size_bytes AS landed_bytes FROM copy_log WHERE status = 'success'
+      QUALIFY row_number() OVER (PARTITION BY target_day, name ORDER BY started_at DESC, attempt_id DESC) = 1)
+SELECT target_day, name, source_day, landed_bytes, listed_bytes FROM c JOIN l USING (source_day, name)
+WHERE landed_bytes IS DISTINCT FROM listed_bytes
+"""

@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tripyard.functions.codes import cast_code
 from tripyard.functions.timekeys import date_range_days, shift_years_py, validate_window
+from tripyard.operators.lookup import bounded_broadcast
 from tripyard.plans import ingest
+from tripyard.plans.drift import read_drifted_days
+from tripyard.plans.quality import compare_records, quality_reasons
 from tripyard.plans.star import (
     DAILY_LAG_DAYS,
     DIM_TIME_COLUMNS,
     FACT_COLUMNS,
+    FACT_SOURCE_COLUMNS,
     dim_payment_frame,
     day_id_base,
     dim_ratecode_frame,
@@ -30,6 +35,7 @@ from tripyard.plans.star import (
     with_file_position,
     with_lineage,
 )
+from tripyard.sinks import versions
 from tripyard.sinks.tables import ensure_namespace, ensure_table, recreate_table, write_table
 from tripyard.sources.files import day_folder, existing_day_folders, read_csv_raw, read_csv_typed, read_day_range
 
@@ -123,6 +129,29 @@ def _after_stored(spark: SparkSession, offsets: DataFrame, table: str, days: lis
     return offsets.join(stored, FOLDER_DAY, "left").withColumn("_offset", moved).drop("_used")
 
 
+def stage_trip_facts(
+    spark: SparkSession, bronze: DataFrame, table: str, after_stored: bool = False, fmt: str | None = None
+) -> versions.Staged:
+    """Write the fact rows of landed files where readers of ``table`` don't look yet.
+
+    ``bronze`` is a direct file scan, or carries the columns of
+    ``with_lineage`` and ``with_file_position``. With ``after_stored``, ids
+    continue after those that the table holds for the same days.
+    """
+    placed = bronze if "_row" in bronze.columns else with_file_position(with_lineage(bronze))
+    offsets = file_offsets(placed, FOLDER_DAY)
+    if after_stored:
+        days = [row[0] for row in offsets.select(FOLDER_DAY).distinct().collect()]
+        offsets = _after_stored(spark, offsets, table, days)
+    # one row per file: computed once, by a scan of positions alone
+    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        extra = [name for name in placed.columns if name not in FACT_COLUMNS and not name.startswith("_")]
+        return versions.stage(spark, table, trip_fact(placed, offsets=offsets, day_col=FOLDER_DAY, extra=extra), FOLDER_DAY, fmt)
+    finally:
+        offsets.unpersist()
+
+
 def load_trip_facts(
     spark: SparkSession,
     bronze_root: str,
@@ -133,38 +162,141 @@ def load_trip_facts(
     mode: str = "replace_days",
     on_missing: str = "error",
     check_schema: bool = False,
+    reconcile: bool = False,
+    fmt: str | None = None,
 ) -> DataFrame:
-    """Load the landed folders of a window into the fact table.
+    """Load the landed folders of a window into the fact table, published in one step.
 
     Dates are validated first; one folder per day of the year-shifted window
     is read (a missing folder fails unless ``on_missing='skip'``). Modes:
     ``append`` adds rows, ``overwrite`` replaces the whole table,
-    ``replace_days`` replaces the window's days that have a folder in one write.
+    ``replace_days`` replaces the window's days that have a folder.
     A row belongs to the day of its folder (``folder_day``, the partition
     column), whatever ``source_day`` its file states. Appended rows get ids
     after those stored for their day, so ids stay unique.
     ``check_schema`` verifies first that every folder has the same column
-    types. Returns the table's rows.
+    types; ``reconcile`` accepts files that differ and adds their new columns
+    to the table. ``fmt`` is the file format of a new table. Returns the
+    table's rows.
     """
     days = shifted_days(start, end, year_offset)
-    bronze = with_lineage(
-        read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing, check_schema=check_schema)
-    )
-    # One row per file: computed once, then used for the id offsets and to
-    # tell which days have rows, so the window is scanned twice in all.
+    if reconcile:
+        bronze = read_drifted_days(spark, bronze_root, days, on_missing)
+    else:
+        bronze = read_day_range(spark, bronze_root, start, end, year_offset, on_missing=on_missing, check_schema=check_schema)
     folders = existing_day_folders(spark, bronze_root, days)
     days = [day for day in days if day_folder(bronze_root, day) in folders]
-    offsets = file_offsets(with_file_position(bronze), FOLDER_DAY)
-    if mode == "append":
-        offsets = _after_stored(spark, offsets, table, days)
-    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fact = trip_fact(bronze, offsets=offsets, day_col=FOLDER_DAY)
-        ensure_namespace(spark, _namespace_of(table))
-        write_table(spark, fact, table, mode=mode, partition_by=[FOLDER_DAY], days=days, source=offsets)
-    finally:
-        offsets.unpersist()
-    return spark.table(table).select(*FACT_COLUMNS)
+    staged = stage_trip_facts(spark, bronze, table, after_stored=mode == "append", fmt=fmt)
+    versions.commit(spark, table, staged, FOLDER_DAY, mode, days if mode == "replace_days" else None)
+    rows = spark.table(table)
+    own = {*FACT_COLUMNS, FOLDER_DAY, versions.LOAD_NO}
+    return rows.select(*FACT_COLUMNS, *(name for name in rows.columns if name not in own))
+
+
+def publish_checked_days(
+    spark: SparkSession,
+    bronze_root: str,
+    table: str,
+    zones: DataFrame,
+    start,
+    end,
+    max_share: float = 0.05,
+    on_missing: str = "error",
+) -> DataFrame:
+    """Stage landed days, check each as a whole, and publish those with few bad rows.
+
+    A row is bad if it breaks a rule of :func:`quality_reasons`. Days with at
+    most ``max_share`` of bad rows replace their earlier facts, bad rows
+    included, all in one step. The others keep the facts they had, and their
+    staged rows go to ``<table>_held_back`` for review, without being copied.
+    Returns (source_day, rows, bad_rows, bad_share, published) per day.
+    """
+    days = shifted_days(start, end, 0)
+    bronze = with_lineage(read_day_range(spark, bronze_root, start, end, on_missing=on_missing))
+    staged = stage_trip_facts(spark, with_file_position(bronze), table)
+    checked = quality_reasons(bronze, bounded_broadcast(zones.select("locationid").distinct()))
+    counts = checked.groupBy(F.col(FOLDER_DAY).alias("source_day")).agg(
+        F.count("*").alias("rows"), F.count_if(F.size("reasons") > 0).alias("bad_rows")
+    )
+    share = F.col("bad_rows") / F.col("rows")
+    report = counts.select("*", share.alias("bad_share"), (share <= max_share).alias("published")).orderBy("source_day")
+    found = report.collect()  # one row per day
+    versions.commit(spark, table, staged, FOLDER_DAY, days=[row.source_day for row in found if row.published])
+    held = f"{table}_held_back"
+    waiting = versions.for_table(spark, staged, held, [row.source_day for row in found if not row.published])
+    versions.commit(spark, held, waiting, FOLDER_DAY, days=[day for day in days if day in staged.folders])
+    return spark.createDataFrame(found, report.schema)
+
+
+def compact_facts(spark: SparkSession, table: str, target_bytes: int = 128 << 20, fmt: str | None = None) -> DataFrame:
+    """Rewrite days that many small loads left in many files; report every day's rows, ids, revenue and files."""
+    files = lambda: versions.data_files(spark, versions.live_parts(versions.ledger(spark, table)))
+    before = files()
+    versions.compact(spark, table, target_bytes, fmt)
+    after = files()
+    counts = [(day, len(sizes), len(after[day])) for day, sizes in before.items()]  # one row per day
+    days = F.broadcast(spark.createDataFrame(counts, f"{FOLDER_DAY} date, files_before long, files_after long"))
+    return (
+        spark.table(table)
+        .groupBy(FOLDER_DAY)
+        .agg(F.count("*").alias("rows"), F.count_distinct("tripid").alias("trip_ids"), F.sum("total_amount").alias("revenue"))
+        .join(days, FOLDER_DAY)
+        .select(F.col(FOLDER_DAY).alias("source_day"), "rows", "trip_ids", "revenue", "files_before", "files_after")
+    )
+
+
+def reconcile_facts(spark: SparkSession, bronze: DataFrame, table: str) -> DataFrame:
+    """Rows that the fact table lost, holds twice or holds with other values than the landed files, per source day."""
+    files = bronze.withColumn("ratecodeid", cast_code("ratecodeid"))
+    return compare_records(files, spark.table(table), FACT_SOURCE_COLUMNS, "source_day")
+
+
+def replay_range(first: dt.date, last: dt.date, year_offset: int) -> tuple[dt.date, dt.date]:
+    """The earliest shortest range of requested days whose source days, ``year_offset`` years before, hold first..last."""
+    start = shift_years_py(first, -year_offset)
+    return start, start + (last - shift_years_py(start, year_offset))
+
+
+def backfill_star(
+    spark: SparkSession,
+    listing: DataFrame,
+    fetcher,
+    landing_root: str,
+    status_path: str,
+    zones_csv: str,
+    namespace: str,
+    start,
+    end,
+    year_offset: int = 2,
+    concurrency: int = 10,
+    fmt: str | None = None,
+) -> DataFrame:
+    """Replay a range of days into the star schema: land, publish dimensions, load facts.
+
+    The source days ``year_offset`` years earlier are landed under the
+    requested days. If a file fails, an error stops the run before anything is
+    loaded; files that landed stay, and a rerun copies and loads all days
+    afresh, replacing what an earlier run loaded. The time dimension covers the
+    source days. Returns the range's fact rows with their requested day
+    (``load_day``).
+    """
+    start, end = validate_window(start, end)
+    statuses = ingest.land_range_shifted(
+        spark, listing, start, end, year_offset, landing_root, fetcher, status_path, concurrency
+    )
+    _stop_if_failed(statuses, f"{start}..{end}")
+    first = shift_years_py(start, year_offset)
+    load_dimensions(spark, zones_csv, namespace, first, first + (end - start))
+    table = f"{namespace}.facttrip"
+    load_trip_facts(spark, landing_root, table, start, end, on_missing="skip", reconcile=True, fmt=fmt)
+    in_range = spark.table(table).where(F.col(FOLDER_DAY).between(F.lit(start), F.lit(end)))
+    return in_range.select(*FACT_COLUMNS, F.col(FOLDER_DAY).alias("load_day"))
+
+
+def _stop_if_failed(statuses: DataFrame, what: str) -> None:
+    failed = statuses.where(F.col("status") != "success").select("target_day", "name", "error").limit(5).collect()
+    if failed:
+        raise RuntimeError(f"landing {what} failed for {[f'{row.target_day}/{row.name}: {row.error}' for row in failed]}")
 
 
 def daily_increment(
@@ -184,12 +316,11 @@ def daily_increment(
     r, _ = validate_window(run_date, run_date)
     day = r - dt.timedelta(days=DAILY_LAG_DAYS)
     statuses = ingest.land_day(spark, listing, day, landing_root, fetcher, status_path)
-    failed = statuses.where(F.col("status") != "success").select("name").limit(5).collect()
-    if failed:
-        raise RuntimeError(f"landing {day} failed for {[row.name for row in failed]}")
+    _stop_if_failed(statuses, str(day))
     load_dimensions(spark, zones_csv, namespace, day, day, 0)
-    fact = load_trip_facts(spark, landing_root, f"{namespace}.facttrip", day, day, 0, "replace_days")
-    return fact.where(F.col("source_day") == F.lit(day))
+    table = f"{namespace}.facttrip"
+    load_trip_facts(spark, landing_root, table, day, day, 0, "replace_days")
+    return spark.table(table).where(F.col(FOLDER_DAY) == F.lit(day)).select(*FACT_COLUMNS)
 
 
 def csv_to_table(spark: SparkSession, csv_path: str, table: str, location: str | None = None) -> DataFrame:

@@ -207,7 +207,7 @@ def check_trips(
         "outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean")
     )
     checked.write.mode("overwrite").partitionBy("outcome").parquet(output_path)
-    written = spark.read.parquet(output_path)
+    written = spark.read.schema(checked.schema).parquet(output_path)  # an empty table leaves no file to infer it from
     clean = written.where(F.col("outcome") == "clean").drop("outcome", "reasons")
     quarantine = written.where(F.col("outcome") == "quarantine").drop("outcome")
     return clean, quarantine
@@ -257,6 +257,26 @@ QUALITY_RULES = [
 ]
 
 
+def compare_records(files: DataFrame, facts: DataFrame, record: list[str], day_col: str) -> DataFrame:
+    """Per day, how many rows two tables have and how many copies of records one of them has more than the other.
+
+    ``record`` names the columns that make up a record; nulls equal nulls.
+    Every record is counted on both sides in one aggregation, which takes
+    repeated rows together before anything is shuffled.
+    """
+    sides = files.select(*record, F.lit(1).alias("_file"), F.lit(0).alias("_fact")).union(
+        facts.select(*record, F.lit(0), F.lit(1))
+    )
+    counted = sides.groupBy(*record).agg(F.sum("_file").alias("_files"), F.sum("_fact").alias("_facts"))
+    more = F.col("_files") - F.col("_facts")
+    return counted.groupBy(day_col).agg(
+        F.sum("_files").alias("file_rows"),
+        F.sum("_facts").alias("fact_rows"),
+        F.sum(F.greatest(more, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("extra_rows"),
+    )
+
+
 def quality_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter vendor (null as its own group) and rule: the trip rows
     breaking the rule and their share of the vendor's rows, for tracking

@@ -9,18 +9,20 @@ fact keeps every trip column, recasts the rate code to int and adds
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.codes import PAYMENT_TYPES, RATE_CODES, cast_code
+from tripyard.functions.codes import PAYMENT_TYPES, RATE_CODES, cast_code, payment_label
 from tripyard.functions.timekeys import (
     minute_key,
     shift_years_py,
     truncate_ntz,
     validate_window,
 )
-from tripyard.operators.lookup import bounded_broadcast, zone_lookup
+from tripyard.operators.lookup import DEFAULT_BROADCAST_ROWS, bounded_broadcast, zone_lookup
 from tripyard.sources.tables import read_source_table
 
 PICKUP = "tpep_pickup_datetime"
@@ -265,23 +267,35 @@ def day_id_base(day: Column) -> Column:
 
 
 def with_trip_ids(
-    df: DataFrame, day_col: str = "source_day", id_col: str = "tripid", offsets: DataFrame | None = None
+    df: DataFrame,
+    day_col: str = "source_day",
+    id_col: str = "tripid",
+    offsets: DataFrame | None = None,
+    files_at_once: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add a trip id unique across every load: :func:`day_id_base` +
     offset of the file within the day + row index in the file.
 
     Ids depend only on a day's files, so reloading a day reproduces them and
     other days keep theirs. The per-file offsets (one row per file) are
-    broadcast after a size check; rows are never sorted or gathered per day.
+    broadcast. If there are more than ``files_at_once``, the files are read in
+    groups of that size, so rows are never shuffled, sorted or gathered.
     """
     if offsets is None:
         offsets = file_offsets(df, day_col)
-    joined = df.join(bounded_broadcast(offsets), [day_col, "_file"], "left")
+    groups = max(1, -(-offsets.count() // files_at_once))
+    group = F.pmod(F.xxhash64("_file"), F.lit(groups))
+    parts = [(df, offsets)] if groups == 1 else [(df.where(group == i), offsets.where(group == i)) for i in range(groups)]
+    joined = reduce(DataFrame.union, (rows.join(F.broadcast(own), [day_col, "_file"], "left") for rows, own in parts))
     return joined.withColumn(id_col, day_id_base(F.col(day_col)) + F.col("_offset") + F.col("_row")).drop("_offset")
 
 
 def trip_fact(
-    bronze: DataFrame, ids: str = "file_position", offsets: DataFrame | None = None, day_col: str = "source_day"
+    bronze: DataFrame,
+    ids: str = "file_position",
+    offsets: DataFrame | None = None,
+    day_col: str = "source_day",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Fact rows from a bronze scan: rate code recast to int (truncating;
     NaN and out-of-range become null), ``tripid`` and the two minute keys.
@@ -291,10 +305,11 @@ def trip_fact(
     :func:`file_offsets` over the same scan, may be passed in to reuse a
     materialised copy); ``'monotonic'`` uses ``monotonically_increasing_id()``,
     unique only within one run. ``day_col`` names the day that ids count
-    within; it is kept if it is not a fact column.
+    within; it is kept if it is not a fact column, as are ``extra`` columns.
     """
     if ids == "file_position":
-        base = with_trip_ids(with_file_position(bronze), day_col, offsets=offsets)
+        placed = bronze if "_row" in bronze.columns else with_file_position(bronze)
+        base = with_trip_ids(placed, day_col, offsets=offsets)
     elif ids == "monotonic":
         base = bronze.withColumn("tripid", F.monotonically_increasing_id())
     else:
@@ -305,7 +320,7 @@ def trip_fact(
             "tpep_pickup_datetime_minute": minute_key(PICKUP),
             "tpep_dropoff_datetime_minute": minute_key(DROPOFF),
         }
-    ).select(*dict.fromkeys([*FACT_COLUMNS, day_col]))
+    ).select(*dict.fromkeys([*FACT_COLUMNS, *extra, day_col]))
 
 
 # ---------------------------------------------------------------- star queries
@@ -420,13 +435,10 @@ def star_summary(
     if last is not None:
         end = validate_window(last, last)[0] + dt.timedelta(days=1)
         trips = trips.where(F.col(PICKUP) < _ntz(end))
-    trips = trips.select("pulocationid", "dolocationid", "payment_type", "ratecodeid", "total_amount", "trip_distance")
-    zones = read_source_table(spark, tables_dir, "taxi_zones")
-    joined = resolve_star(
-        trips, dim_payment_frame(spark), dim_ratecode_frame(spark), zones, len(PAYMENT_TYPES), len(RATE_CODES)
-    )
+    zones = zone_lookup(read_source_table(spark, tables_dir, "taxi_zones").select("locationid", "borough"), "pickup_", "_pu")
+    joined = trips.join(bounded_broadcast(zones), F.col("pulocationid") == F.col("_pu"), "left")
     return (
-        joined.groupBy("pickup_borough", "payment_label")
+        joined.groupBy("pickup_borough", payment_label("payment_type").alias("payment_label"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.sum("total_amount").alias("revenue"),

@@ -1,83 +1,53 @@
 """Continuous fact load: trip files arriving in ``YYYY/MM/DD`` folders.
 
 Files are read with a declared schema (no inference), each exactly once,
-tracked by the stream checkpoint. Each micro-batch gets the same fact
-columns as the batch load; trip ids use the same per-day file positions, and
-a day whose files arrive over several batches continues after the rows its
-earlier batches wrote, so ids stay unique.
+tracked by the stream checkpoint. Each micro-batch is appended to the same
+fact table as the batch loads, in one step that carries the batch's number;
+a batch that runs again after a stop finds its number and adds nothing. A day
+whose files arrive over several batches continues after the ids it has.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pyspark.errors import AnalysisException
-
-from tripyard.functions.codes import cast_code
-from tripyard.functions.timekeys import minute_key
-from tripyard.plans.star import DROPOFF, FACT_COLUMNS, PICKUP, day_id_base, file_offsets, with_trip_ids
-from tripyard.streaming.batches import BATCH_COL, batch_folder, read_batches
-
-
-def _ids_for_batch(batch: DataFrame, sink_path: str, batch_id: int, spark: SparkSession) -> DataFrame:
-    """Trip ids as in the batch load; a day already written by earlier
-    batches continues after the largest id those batches gave it."""
-    offsets = file_offsets(batch)
-    try:
-        earlier = (
-            read_batches(spark, sink_path)
-            .where(F.col(BATCH_COL) < batch_id)
-            .join(offsets.select("source_day").distinct(), "source_day", "left_semi")
-            .groupBy("source_day")
-            .agg((F.max(F.col("tripid") - day_id_base(F.col("source_day"))) + 1).alias("_base"))
-        )
-        offsets = offsets.join(earlier, "source_day", "left").select(
-            "source_day", "_file", (F.col("_offset") + F.coalesce("_base", F.lit(0))).alias("_offset")
-        )
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    return with_trip_ids(batch, offsets=offsets)
+from tripyard.plans.loads import FOLDER_DAY, stage_trip_facts
+from tripyard.plans.star import with_file_position, with_lineage
+from tripyard.sinks import versions
 
 
 def start_trip_fact_stream(
     spark: SparkSession,
     landing_root: str,
     schema: StructType,
-    sink_path: str,
+    table: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream from ``landing_root/YYYY/MM/DD/*.parquet`` into
-    ``sink_path``. With ``available_now`` it processes what has arrived and
-    stops; otherwise it keeps running."""
+    """Start the stream from ``landing_root/YYYY/MM/DD/*.parquet`` into the fact table.
+
+    With ``available_now`` it processes what has arrived and stops; otherwise
+    it keeps running. Only the days of a batch are read from the table.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.parquet(f"{landing_root.rstrip('/')}/*/*/*/").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
+    files = with_file_position(with_lineage(reader.parquet(f"{landing_root.rstrip('/')}/*/*/*/")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with_ids = _ids_for_batch(batch, sink_path, batch_id, spark)
-        fact = with_ids.withColumns(
-            {
-                "ratecodeid": cast_code("ratecodeid"),
-                "tpep_pickup_datetime_minute": minute_key(PICKUP),
-                "tpep_dropoff_datetime_minute": minute_key(DROPOFF),
-            }
-        ).select(*FACT_COLUMNS)
-        fact.write.mode("overwrite").parquet(batch_folder(sink_path, batch_id))
+        add_batch(batch, table, f"batch {batch_id} of {checkpoint}")
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def read_stream_facts(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The fact rows written by the stream so far."""
-    return read_batches(spark, sink_path).select(*FACT_COLUMNS)
+def add_batch(batch: DataFrame, table: str, note: str) -> None:
+    """Append the facts of landed files once, however often it is called with the same note."""
+    spark = batch.sparkSession
+    if not versions.has_note(spark, table, note):
+        staged = stage_trip_facts(spark, batch, table, after_stored=True)
+        versions.commit(spark, table, staged, FOLDER_DAY, "append", note=note)
