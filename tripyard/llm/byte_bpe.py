@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,8 @@ class Ranks:
     def __init__(self, content: bytes):
         lines = (line.split() for line in content.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
         self.first = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [
             (self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
@@ -199,12 +201,17 @@ def encode(spark: SparkSession, text: Column, ranks: bytes) -> Column:
 
 
 def decode(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
-    """The bytes that an array of token ids stands for; empty for null."""
+    """The bytes that an array of token ids stands for; empty for null. Null ids in an array stand for nothing."""
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        tokens = _ranks(shared.value)[0].tokens
-        return pa.array([b"".join(map(tokens.__getitem__, x.as_py() or ())) for x in lists], pa.binary())
+        # the tokens' bytes, one after the other, are cut where the lists end
+        tokens = _ranks(shared.value)[0].tokens.take(lists.flatten())
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        _, places, data = tokens.buffers()
+        offsets = np.frombuffer(places, np.int64)[ends] if len(tokens) else ends
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int32)), data or pa.py_buffer(b"")])
 
     return decode_ids(ids)
