@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.session import ensure_checkpoint_dir
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver's garbage collectors find the steps' frames
+    gone, which in a long job of many small steps can be after the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b: long); root is the component's smallest node.
 
@@ -40,6 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
+        release_shuffles(links.sparkSession)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.components import connected_components
+from tripyard.llm.components import connected_components, release_shuffles
 from tripyard.llm.shingles import mix, shingle_sets, utf8
 from tripyard.session import ensure_checkpoint_dir, new_run_dir
 
@@ -78,9 +78,7 @@ def most_differing_bits(similarity: float) -> int:
 def signatures(text: Column, shingle_words: int) -> Column:
     """Struct of set size, set hash, band hashes and odd sketch of a text."""
 
-    @F.arrow_udf(_SIGNATURE)
-    def sign(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(utf8(texts), shingle_words)
+    def signed(sets: list[np.ndarray]) -> pa.StructArray:
         hashes = minhashes(sets)
         band = np.arange(BANDS, dtype=np.uint64)
         keys = np.zeros((len(sets), BANDS), np.uint64) + band
@@ -96,6 +94,11 @@ def signatures(text: Column, shingle_words: int) -> Column:
         columns |= {f"o{i}": pa.array(word) for i, word in enumerate(odd_sketches(hashes).T)}
         return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
+    @F.arrow_udf(_SIGNATURE)
+    def sign(texts: pa.Array) -> pa.Array:
+        # a slice's sets are dropped before the next slice is read
+        return pa.concat_arrays([signed(sets) for sets in shingle_sets(utf8(texts), shingle_words)] or [signed([])])
+
     return sign(text)
 
 
@@ -104,7 +107,8 @@ def packed_sets(text: Column, shingle_words: int) -> Column:
 
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in shingle_sets(utf8(texts), shingle_words)], pa.binary())
+        slices = shingle_sets(utf8(texts), shingle_words)
+        return pa.array([s.tobytes() for sets in slices for s in sets], pa.binary())
 
     return pack(text)
 
@@ -217,6 +221,7 @@ def near_duplicates(
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{run}/{name}")
+        release_shuffles(spark)
         return spark.read.parquet(f"{run}/{name}")
 
     rows = docs.select(F.struct("*").alias("doc"))

@@ -13,7 +13,7 @@ import xxhash
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD_AGAIN = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 1000
 KNOWN_WORDS = 200_000
 
 
@@ -52,24 +52,24 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def in_slices(texts: list[bytes | None]) -> Iterator[list[bytes | None]]:
-    """Consecutive texts of about SLICE_BYTES together, so that their words need little memory at once."""
+    """Consecutive texts, at most SLICE_ROWS of about SLICE_BYTES together, so that they need little memory at once."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text or b"")
-        if size >= SLICE_BYTES or i == len(texts) - 1:
+        if size >= SLICE_BYTES or i - start + 1 >= SLICE_ROWS or i == len(texts) - 1:
             yield texts[start : i + 1]
             start, size = i + 1, 0
 
 
-def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text.
+def shingle_sets(texts: list[bytes | None], size: int) -> Iterator[list[np.ndarray]]:
+    """Slice by slice, the sorted distinct shingle hashes of each text.
 
     A text with fewer than ``size`` words has its whole word sequence as one
     shingle; a null text or one without words has none.
     """
     hashes = WordHashes()
-    sets = []
     for part in in_slices(texts):
+        sets = []
         split = [ascii_words(text) for text in part]
         count = sum(map(len, split))
         words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, count)
@@ -82,6 +82,6 @@ def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
                 sets.append(found[np.append(True, found[1:] != found[:-1])])
             else:
                 sets.append(window_hashes(words[start:end], len(own)) if own else words[:0])
+        yield sets
         if len(hashes) > KNOWN_WORDS:
             hashes.clear()
-    return sets
