@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,7 +24,6 @@ OPEN_WINDOWS = 2048  # partly filled windows a task holds before it closes them
 TEXT_BYTES = 4 << 20  # of texts tokenized at once
 KNOWN_WORDS = 800_000  # whose ids a worker remembers before it starts afresh
 WORDS_TOGETHER = 500  # new words tokenized as one text
-MARKS_TOGETHER = re.compile(r"(?:[^\w\s]|_)[.,] ")
 Piece = tuple[int, int, np.ndarray]  # row in its batch, start in its document, token ids
 
 
@@ -117,6 +117,17 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+@functools.lru_cache(maxsize=1)
+def marks_together() -> re.Pattern:
+    """Finds a full stop or comma that the tokenizer may join with what stands before it.
+
+    That is another mark, or a letter that ends in one once it is normalized and lower-cased, such as U+0130.
+    """
+    letters = (c for c in map(chr, range(128, 0x30000)) if c.isalnum())  # none beyond it changes
+    marked = (c for c in letters if not unicodedata.normalize("NFC", c).lower()[-1].isalnum())
+    return re.compile(rf"(?:[^\w\s]|[_{''.join(marked)}])[.,] ")
+
+
 @functools.lru_cache(maxsize=1)
 def word_tokens(content: str) -> WordTokens:
     """One per worker process, shared by its tasks."""
@@ -139,7 +150,7 @@ class WordTokens:
     @staticmethod
     def _words(text: str) -> list[str]:
         text = text.replace("\n", " ")
-        if not MARKS_TOGETHER.search(text):  # then a full stop or comma is a token of its own
+        if not marks_together().search(text):  # then a full stop or comma is a token of its own
             text = text.replace(". ", " . ").replace(", ", " , ")
         return text.split(" ")
 
@@ -185,9 +196,10 @@ def pack(
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
-    id_type = docs.select(id_col).schema[0].dataType.simpleString()
+    id_type = docs.schema[id_col].dataType.simpleString()
+    quoted = f"`{id_col.replace('`', '``')}`"
     schema = (
-        f"{id_col} {id_type}, start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long"
+        f"{quoted} {id_type}, start long, length long, token_bytes binary, doc_tokens long, sequence_id long, offset long"
     )
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,4 +254,4 @@ def pack(
         if packer.full:
             yield finished()
 
-    return docs.select(id_col, text_col).mapInArrow(pack_task, schema)
+    return docs.select(docs[quoted], text_col).mapInArrow(pack_task, schema)
