@@ -20,7 +20,7 @@ _TOKENS = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+)>|<[/!?][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)|([^<]+|<)""",
     re.S,
 )
-_RAW_TEXT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "title", "head"}
+_RAW_TEXT = {"script", "style", "noscript", "template", "svg", "annotation", "annotation-xml", "iframe", "textarea", "title", "head"}
 _RAW_ENDS = {name: re.compile(f"</{name}[^>]*>" + "|(?=<body)" * (name == "head"), re.I) for name in _RAW_TEXT}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_ARTICLE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"} | _RAW_TEXT

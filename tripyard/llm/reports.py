@@ -112,7 +112,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         *quality_rules.MEASURED,
         base_failed.alias("base_failed"),
         (~base_failed & F.col("failed_rule").isNull()).alias("kept"),
-        "failed_rule",
     )
 
 
