@@ -27,11 +27,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """All documents, with personal data replaced by its kind."""
     found = pii.with_spans(docs)
     text = pii.redact(F.col("doc.text"), F.concat("strict_spans", "added_spans"))
-    redacted = found.select("doc.*", text.alias("_redacted"))
-    changed = {"text": F.col("_redacted")}
+    redacted = found.select("doc", text.alias("redacted"))
+    changed = {"text": F.col("redacted")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.char_length("_redacted").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumns(changed).select(docs.columns)
+        changed["n_chars"] = F.char_length("redacted").cast(docs.schema["n_chars"].dataType)
+    return redacted.select(*(changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,6 +65,27 @@ def test_bpe_equals_the_library_and_round_trips(spark, docs, none):
         assert row.tokens == library.encode_ordinary(row.text or "")
         assert bytes(row.bytes) == (row.text or "").encode()
     assert none.select(byte_bpe.encode(spark, F.col("text"), content)).collect() == []
+    lists = spark.sql("SELECT * FROM VALUES (null), (array(null, 104, null)), (array()), (array(104, 104)) AS t(ids)")
+    decoded = [bytes(row[0]) for row in lists.coalesce(1).select(byte_bpe.decode(spark, F.col("ids").cast("array<int>"), content)).collect()]
+    token = bytes(byte_bpe.Ranks(content).tokens[104].as_py())
+    assert decoded == [b"", token, b"", token * 2]
+
+
+def test_word_by_word_tokens_equal_whole_texts():
+    """Random texts of letters that change when lower-cased or normalized, marks and joined full stops."""
+    content = packing.read_tokenizer()
+    letters = np.array([*"aZßİIıçÉ\u0958\ufb1d\u0f4d\u0307\u0301日7_-'", *".,.,    \n"])
+    rng = np.random.default_rng(5)
+    texts = ["BELEDİYESİ. Son", *("".join(rng.choice(letters, 40)) for _ in range(3000))]
+    expected = Tokenizer.from_str(content).encode_batch(texts, add_special_tokens=False)
+    found = packing.WordTokens(content).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [one.ids for one in expected]
+
+
+def test_packing_takes_any_column_name(docs):
+    named = docs.select(F.col("doc_id").alias("the id"), F.col("text").alias("the text"))
+    pieces = packing.pack(named, packing.read_tokenizer(), "the id", "the text")
+    assert pieces.select("`the id`").distinct().count() == docs.select("doc_id").distinct().count()
 
 
 def test_packing_keeps_every_token_once(docs, none):
@@ -101,7 +122,7 @@ def test_packing_chooses_the_least_sum_of_squares():
 
 def grouped(rows: list[tuple], size: int) -> list[tuple]:
     """(id, set size, smallest id of the group) by comparing all pairs."""
-    sets = [set(s.tolist()) for s in shingle_sets([t and t.encode() for _, t in rows], size)]
+    sets = [set(s.tolist()) for part in shingle_sets([t and t.encode() for _, t in rows], size) for s in part]
     group = list(range(len(rows)))
     for i, x in enumerate(sets):
         for j in range(i):
@@ -304,3 +325,31 @@ def test_archives_return_every_page(spark, tmp_path):
     got = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found]
     assert sorted(map(str, got)) == sorted(map(str, expected))
     assert [r.url_key for r in found] == sorted(r.url_key for r in found)
+
+
+def test_formulas_and_embedded_text_are_kept(spark):
+    page = "<article><p>Let x <math><mi>y</mi><annotation>tex</annotation></math> z be.</p><p><object>A plain figure.</object></p></article>"
+    rows = spark.createDataFrame([(page,)], "html string").select(html_text.extract_text(F.col("html"))).collect()
+    assert rows[0][0] == "Let x y z be.\n\nA plain figure."
+
+
+def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
+    """Columns whose names the stages might use themselves do no harm, and each decision takes effect."""
+    import corpus_pipeline
+
+    clean = [prose(seed, 120) for seed in range(20, 26)]
+    texts = [*clean, clean[0], clean[1] + " again", "too short", None, clean[5][:-3] + " write to ann@example.org"]
+    rows = [(i, text, len(text or ""), "r", "d") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, _redacted string, doc string")
+    found = []
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{name}")
+        assert spark.read.parquet(f"{tmp_path}/{name}").columns == docs.columns
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        found.append({row.doc_id: row.text for row in docs.collect()})
+    good, single, redacted = found
+    assert set(good) == {0, 1, 2, 3, 4, 5, 6, 7, 10}
+    assert len(single) == 6 and {2, 3, 4} < set(single)
+    assert not any("@" in text for text in redacted.values()) and redacted[3] == clean[3]
+    pieces = corpus_pipeline.STAGES[3][1](spark, docs, "")
+    assert {row.doc_id for row in pieces.collect()} == set(single)
