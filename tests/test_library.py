@@ -95,7 +95,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     rows = [(1, 'a, "quoted" title'), (2, "two\nlines"), (3, "  padded  "), (4, ""), (5, "Père Goriot")]
     df = spark.createDataFrame(rows, "id long, name string")
     write_csv(df, str(tmp_path / "out"))
-    back = {int(r.id): r.name for r in read_csv_raw(spark, str(tmp_path / "out")).collect()}
+    back = {int(r.id): r.name for r in read_csv_raw(spark, str(tmp_path / "out"), multi_line=True).collect()}
     assert back == {1: 'a, "quoted" title', 2: "two\nlines", 3: "  padded  ", 4: None, 5: "Père Goriot"}
 
 
@@ -153,3 +153,20 @@ def test_read_day_range_reports_schema_drift(spark, tmp_path):
     with pytest.raises(ValueError, match="fare: double -> bigint"):
         read_day_range(spark, str(root), "2024-02-01", "2024-02-02", check_schema=True)
     assert read_day_range(spark, str(root), "2024-02-01", "2024-02-01", check_schema=True).count() == 1
+
+
+def test_preview_shows_the_schema_and_some_rows(spark, sf0001, capsys):
+    from tripyard.plans.interchange import preview
+
+    rows = preview(spark, sf0001, 7, "books")
+    every = {tuple(row) for row in spark.read.parquet(f"{sf0001}/books.parquet").collect()}
+    assert len(shown := {tuple(row) for row in rows.collect()}) == 7 and shown <= every
+    assert "name: string" in capsys.readouterr().out
+
+
+def test_checks_of_an_empty_trip_table(spark, sf0001, tmp_path):
+    from tripyard.plans.quality import check_trips
+
+    trips, zones = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("trip_records", "taxi_zones"))
+    clean, quarantine = check_trips(spark, trips.where("false"), zones, str(tmp_path / "checked"))
+    assert clean.columns == trips.columns and clean.count() == quarantine.count() == 0

@@ -57,5 +57,5 @@ def test_late_files_with_explicit_cutoff(spark, request, which):
     check_against_sql(
         got,
         tables,
-        la.LATE_FILE_RELOAD_DAYS_SQL.replace("(SELECT max(requested_at) FROM run_requests)", f"TIMESTAMP '{cutoff}'"),
+        la.LATE_FILE_RELOAD_DAYS_SQL.replace("(SELECT max(started_at) FROM fact_loads WHERE status = 'success')", f"TIMESTAMP '{cutoff}'"),
     )

@@ -346,12 +346,11 @@ def late_file_reload_days(spark: SparkSession, tables_dir: str, cutoff=None) ->
     """Landing days with files that landed after ``cutoff``, the time the
     fact table was last loaded, so their fact rows need a reload.
 
-    Without ``cutoff`` the time of the latest landing request is used: a
-    fact load follows each request, so later landings are the late ones.
+    Without ``cutoff`` the start of the latest successful fact load is used.
     """
     log = attempts(_table(spark, tables_dir, "copy_log"))
     if cutoff is None:
-        limit = _table(spark, tables_dir, "run_requests").agg(F.max("requested_at")).scalar()
+        limit = _table(spark, tables_dir, "fact_loads").where(F.col("status") == "success").agg(F.max("started_at")).scalar()
     else:
         limit = F.lit(str(cutoff)).cast("timestamp_ntz")
     late = log.where((F.col("status") == "success") & (F.col("finished_at") > limit))
@@ -366,7 +365,7 @@ LATE_FILE_RELOAD_DAYS_SQL = """
 WITH a AS (SELECT DISTINCT ON (attempt_id) * FROM copy_log)
 SELECT target_day, count(DISTINCT name) AS late_files, min(finished_at) AS first_landed_at,
        max(finished_at) AS last_landed_at
-FROM a WHERE status = 'success' AND finished_at > (SELECT max(requested_at) FROM run_requests)
+FROM a WHERE status = 'success' AND finished_at > (SELECT max(started_at) FROM fact_loads WHERE status = 'success')
 GROUP BY 1
 """
 

@@ -323,11 +323,13 @@ def daily_increment(
     return spark.table(table).where(F.col(FOLDER_DAY) == F.lit(day)).select(*FACT_COLUMNS)
 
 
-def csv_to_table(spark: SparkSession, csv_path: str, table: str, location: str | None = None) -> DataFrame:
+def csv_to_table(
+    spark: SparkSession, csv_path: str, table: str, location: str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Replace ``table`` with a headered CSV's rows, every column as text,
     and read it back. Dropping and recreating lets the schema change."""
     ensure_namespace(spark, _namespace_of(table), location)
-    recreate_table(spark, read_csv_raw(spark, csv_path), table)
+    recreate_table(spark, read_csv_raw(spark, csv_path, multi_line=multi_line), table)
     return spark.table(table)
 
 

@@ -545,6 +545,19 @@ FROM m
 """
 
 
+STAR_TABLES = ["facttrip", "dimlocation", "dimpayment", "dimratecode", "dimtime"]
+
+
+def query_star(spark: SparkSession, namespace: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Ad-hoc SQL with bound parameters over the published tables of a namespace, under their short names.
+
+    Only the days and columns that the query asks for are read.
+    """
+    for name in STAR_TABLES:
+        spark.table(f"{namespace}.{name}").createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})
+
+
 def publish_views(spark: SparkSession, tables_dir: str) -> list[str]:
     """Register the star schema over the raw tables as temporary views:
     ``facttrip``, ``dimlocation``, ``dimpayment``, ``dimratecode`` and
@@ -559,7 +572,7 @@ def publish_views(spark: SparkSession, tables_dir: str) -> list[str]:
         "data_year_offset", F.lit(0)
     )
     window_minutes(span).createOrReplaceTempView("dimtime")
-    return ["facttrip", "dimlocation", "dimpayment", "dimratecode", "dimtime"]
+    return STAR_TABLES
 
 
 DEFAULT_SQL = """

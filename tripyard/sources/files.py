@@ -106,16 +106,17 @@ def _check_same_schema(spark: SparkSession, folders: list[str]) -> None:
             raise ValueError(f"column types of {folder} differ from {first[0]}: {', '.join(changed)}")
 
 
-def read_csv_typed(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Headered delimited text with inferred column types, any file extension.
 
-    White space and case are kept; an empty field is null.
+    White space and case are kept; an empty field is null. Fields that hold
+    line breaks need ``multi_line``, with which each file is read by one task.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", True)
         .option("sep", sep)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -123,12 +124,12 @@ def read_csv_typed(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     )
 
 
-def read_csv_raw(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Headered CSV with every column kept as text."""
+def read_csv_raw(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+    """Headered CSV with every column kept as text; ``multi_line`` as in :func:`read_csv_typed`."""
     return (
         spark.read.option("header", True)
         .option("sep", sep)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
