@@ -3,6 +3,7 @@ import pytest
 from conftest import sql_frame
 
 from tripyard.operators.pagerank import pagerank
+from tripyard.operators.shortest_paths import shortest_paths
 from tripyard.plans import graph, models
 
 
@@ -47,6 +48,42 @@ def test_pagerank_small_graph_with_dangling_node(spark):
         assert got[k] == pytest.approx(v, rel=1e-8)
 
 
+@pytest.mark.parametrize("which, min_trips", [("sf001", 3), ("odd", 1)])
+def test_travel_times_equal_every_chain_tried(spark, request, which, min_trips):
+    tables = request.getfixturevalue(which)
+    zones = sorted(sql_frame(tables, "SELECT DISTINCT locationid FROM taxi_zones").locationid)
+    routes = sql_frame(
+        tables,
+        f"""SELECT pulocationid AS u, dolocationid AS v, median(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 6e7 AS m
+            FROM trip_records WHERE tpep_dropoff_datetime > tpep_pickup_datetime AND pulocationid != dolocationid
+            GROUP BY ALL HAVING count(*) >= {min_trips}""",
+    )
+    at = {zone: i for i, zone in enumerate(zones)}
+    direct = np.full((len(zones), len(zones)), np.inf)
+    for route in routes.itertuples():
+        if route.u in at and route.v in at:
+            direct[at[route.u], at[route.v]] = route.m
+    best = direct.copy()
+    for via in range(len(zones)):
+        best = np.minimum(best, best[:, via, None] + best[None, via, :])
+    np.fill_diagonal(best, np.inf)
+    rows = graph.zone_travel_times(spark, tables, min_trips=min_trips).collect()
+    assert len(rows) == np.isfinite(best).sum() > 0
+    assert any(row.direct_minutes is None for row in rows)
+    for row in rows:
+        u, v = at[row.from_locationid], at[row.to_locationid]
+        assert row.minutes == pytest.approx(best[u, v], rel=1e-9)
+        assert (row.direct_minutes or np.inf) == pytest.approx(direct[u, v], rel=1e-9)
+
+
+def test_shortest_path_through_many_nodes(spark):
+    # a made-up line of 20 nodes, with one costly shortcut and a repeated edge
+    edges = spark.createDataFrame([(i, i + 1, 2) for i in range(20)] + [(0, 20, 41), (3, 4, 9), (5, 5, 1)], "src int, dst int, cost long")
+    found = {(row.src, row.dst): row.cost for row in shortest_paths(edges).collect()}
+    assert found == {(i, j): 2 * (j - i) for i in range(21) for j in range(i + 1, 21)}
+    assert shortest_paths(edges.limit(0)).count() == 0
+
+
 def test_fare_model_meets_error_bounds(spark, sf001):
     scored = models.fare_estimate_model(spark, sf001).toPandas()
     assert len(scored) > 0

@@ -1,10 +1,13 @@
-"""How many trips are under way at once."""
+"""How the fleet is used: trips under way at once, and rides that could share a car."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripyard.plans.quality import RECORD_COLUMNS
 from tripyard.plans.star import DROPOFF, PICKUP
 from tripyard.sources.tables import read_source_table
 
@@ -63,3 +66,53 @@ s AS (SELECT moment, sum(sum(n)) OVER (ORDER BY moment) AS trips FROM c GROUP BY
 SELECT moment::DATE AS pickup_date, max(trips)::BIGINT AS peak_trips, arg_min(moment, (-trips, moment)) AS peak_at
 FROM s WHERE moment::DATE IN (SELECT a::DATE FROM t) GROUP BY 1
 """
+
+
+def pooled_trips(spark: SparkSession, tables_dir: str, max_wait: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """Per route, how many pairs of rides could have shared a car: same two zones, pickups at most ``max_wait`` apart.
+
+    Rides are the distinct trip records without refunds. Each shares with at
+    most one other. Along a route, a wait longer than ``max_wait`` ends a run
+    of rides; pairing neighbours in a run of n rides gives n // 2 pairs, the
+    most there can be. Runs are found within each date of a route and then
+    joined across midnight, so a busy route is no single task: what is left
+    per route are its runs, whose number time bounds.
+    """
+    route = ["pulocationid", "dolocationid"]
+    rides = read_source_table(spark, tables_dir, "trip_records").select(*RECORD_COLUMNS).distinct()
+    pickups = (
+        rides.where(F.coalesce(F.col("total_amount") >= 0, F.lit(True)))
+        .groupBy(*route, F.col(PICKUP).alias("first"))
+        .agg(F.count("*").alias("rides"))
+        .select("*", F.col("first").alias("last"), F.to_date("first").alias("day"))
+    )
+
+    def runs(parts: DataFrame, within: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*within).orderBy("first")
+        goes_on = F.coalesce(F.col("first") - F.lag("last").over(in_order) <= F.lit(max_wait), F.lit(False))
+        numbered = parts.select("*", goes_on.alias("goes_on")).select("*", F.count_if(~F.col("goes_on")).over(in_order).alias("run"))
+        return numbered.groupBy(*within, "run").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rides").alias("rides")
+        )
+
+    pairs = F.when(F.col("first").isNotNull(), F.floor(F.col("rides") / 2)).otherwise(0)  # rides without a pickup time can't share
+    return (
+        runs(runs(pickups, [*route, "day"]).drop("run"), route)
+        .groupBy(*route)
+        .agg(F.sum("rides").alias("rides"), F.sum(pairs).alias("shared_pairs"))
+        .select("*", (F.col("shared_pairs") / F.col("rides")).alias("saved_share"))
+    )
+
+
+POOLED_TRIPS_SQL = f"""
+WITH r AS (SELECT DISTINCT {", ".join(RECORD_COLUMNS)} FROM trip_records),
+w AS (SELECT pulocationid AS p, dolocationid AS d, {PICKUP} AS t,
+             lag({PICKUP}) OVER (PARTITION BY pulocationid, dolocationid ORDER BY {PICKUP}) AS before
+      FROM r WHERE total_amount IS NULL OR total_amount >= 0),
+g AS (SELECT p, d, sum(CASE WHEN t - before <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY p, d ORDER BY t ROWS UNBOUNDED PRECEDING) AS run FROM w),
+n AS (SELECT p, d, run, count(*) AS rides FROM g GROUP BY ALL)
+SELECT p AS pulocationid, d AS dolocationid, sum(rides)::BIGINT AS rides, sum(rides // 2)::BIGINT AS shared_pairs,
+       sum(rides // 2) / sum(rides) AS saved_share
+FROM n GROUP BY ALL
+"""

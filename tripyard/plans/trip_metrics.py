@@ -391,3 +391,46 @@ def approx_fare_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def demand_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3) -> DataFrame:
+    """Zone hours whose pickups are far from usual for the zone, weekday and hour.
+
+    Usual is the median over all landed dates of that weekday, hours without
+    pickups counting as 0. An hour is listed if it is off by more than
+    ``threshold`` times the median deviation, or times 1 where that is less.
+    Trips are counted per zone and hour first; the medians then run over one
+    row per week.
+    """
+    trips = _trips(spark, tables_dir)
+    first, last = trips.agg(F.min("source_day"), F.max("source_day")).first()
+    counts = trips.groupBy("pulocationid", truncate_ntz(PICKUP, "hour").alias("hour_start")).agg(F.count("*").alias("counted"))
+    dates = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    hours = (
+        trips.select("pulocationid").where("pulocationid IS NOT NULL").distinct()
+        .select("pulocationid", F.explode(dates).alias("date"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+        .withColumn("hour_start", F.col("date").cast("timestamp_ntz") + F.make_dt_interval(hours="hour"))
+    )
+    alike = Window.partitionBy("pulocationid", iso_weekday("date"), "hour")
+    pickups = F.coalesce("counted", F.lit(0)).alias("pickups")
+    off_by = F.abs(F.col("pickups") - F.col("expected"))
+    return (
+        hours.join(counts, ["pulocationid", "hour_start"], "left")
+        .select("pulocationid", "date", "hour", "hour_start", pickups)
+        .withColumn("expected", F.median("pickups").over(alike))
+        .withColumn("spread", F.median(off_by).over(alike))
+        .where(off_by > threshold * F.greatest("spread", F.lit(1.0)))
+        .select("pulocationid", "hour_start", "pickups", "expected", "spread")
+    )
+
+
+DEMAND_ANOMALIES_SQL = """
+WITH h AS (SELECT unnest(generate_series(min(source_day)::TIMESTAMP, max(source_day) + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS h
+           FROM trip_records),
+c AS (SELECT pulocationid AS z, date_trunc('hour', tpep_pickup_datetime) AS h, count(*) AS n FROM trip_records GROUP BY ALL),
+p AS (SELECT z.z, h.h, coalesce(c.n, 0) AS n FROM (SELECT DISTINCT z FROM c) z CROSS JOIN h LEFT JOIN c ON c.z = z.z AND c.h = h.h),
+e AS (SELECT *, median(n) OVER (PARTITION BY z, isodow(h), hour(h)) AS e FROM p),
+s AS (SELECT *, median(abs(n - e)) OVER (PARTITION BY z, isodow(h), hour(h)) AS s FROM e)
+SELECT z AS pulocationid, h AS hour_start, n AS pickups, e AS expected, s AS spread FROM s WHERE abs(n - e) > 3 * greatest(s, 1)
+"""
