@@ -19,13 +19,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     every pair of nodes, and a step reads one row per pair and node between.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     paths = (
         edges.where("src != dst").groupBy("src", "dst").agg(F.min("cost").alias("cost")).withColumn("improved", F.lit(True))
     ).checkpoint()
     while not paths.where("improved").isEmpty():
         head = paths.select("src", F.col("dst").alias("via"), F.col("cost").alias("to_via"), F.col("improved").alias("new_head"))
         tail = paths.select(F.col("src").alias("via"), "dst", F.col("cost").alias("from_via"), "improved")
-        joined = head.join(tail, "via").where("(new_head OR improved) AND src != dst")
+        # few rows meet in many pairs, so the tasks are counted by the cluster's cores, not by the rows' size
+        joined = head.repartition(cores, "via").join(tail.repartition(cores, "via"), "via").where("(new_head OR improved) AND src != dst")
         found = joined.select("src", "dst", (F.col("to_via") + F.col("from_via")).alias("cost"), F.lit(None).alias("before"))
         paths = (
             paths.select("src", "dst", "cost", F.col("cost").alias("before"))
