@@ -1,6 +1,7 @@
 import pytest
 from conftest import check_against_sql, sql_frame
 
+from tripyard.plans import fleet
 from tripyard.plans import trip_metrics as tm
 from tripyard.plans import zone_metrics as zm
 
@@ -18,6 +19,9 @@ CASES = [
     (tm.late_trip_arrivals, tm.LATE_TRIP_ARRIVALS_SQL),
     (tm.busiest_pickup_minute, tm.BUSIEST_PICKUP_MINUTE_SQL),
     (tm.zone_demand_change, tm.ZONE_DEMAND_CHANGE_SQL),
+    (tm.demand_anomalies, tm.DEMAND_ANOMALIES_SQL),
+    (fleet.peak_trips_under_way, fleet.PEAK_TRIPS_UNDER_WAY_SQL),
+    (fleet.pooled_trips, fleet.POOLED_TRIPS_SQL),
     (zm.airport_trips_daily, zm.AIRPORT_TRIPS_DAILY_SQL),
     (zm.borough_flow_matrix, zm.BOROUGH_FLOW_MATRIX_SQL),
     (zm.daily_borough_revenue, zm.DAILY_BOROUGH_REVENUE_SQL),
