@@ -92,6 +92,22 @@ def test_dim_time_from_run_request(spark, sf001):
         star.dim_time(spark, sf001, run_id=-1)
 
 
+def test_dim_time_takes_the_earliest_run_with_a_valid_window(spark, tmp_path):
+    day, at = dt.date, dt.datetime(2034, 1, 1)
+    runs = [  # made up for this test
+        (1, at, "batch", day(2034, 3, 9), day(2034, 3, 2), 2),
+        (2, at + dt.timedelta(days=1), "batch", None, day(2034, 3, 2), 2),
+        (3, at + dt.timedelta(days=2), "batch", day(2034, 3, 1), day(2034, 3, 2), 2),
+    ]
+    kinds = "run_id long, requested_at timestamp, mode string, start_date date, end_date date, data_year_offset int"
+    spark.createDataFrame(runs, kinds).write.parquet(str(tmp_path / "run_requests.parquet"))
+    got = star.dim_time(spark, str(tmp_path)).agg(F.min("timeid"), F.max("timeid"), F.count("*")).first()
+    assert tuple(got) == (203203010000, 203203022359, 2880)
+    for run_id in (1, 2):
+        with pytest.raises(ValueError):
+            star.dim_time(spark, str(tmp_path), run_id=run_id)
+
+
 def test_trip_ids_unique(spark, sf001):
     from tripyard.sources.tables import read_source_table
 

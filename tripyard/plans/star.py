@@ -135,7 +135,7 @@ def time_dimension(
 def _batch_run(runs: DataFrame, run_id) -> dict:
     if run_id is None:
         rows = (
-            runs.where(F.col("mode") == "batch")
+            runs.where((F.col("mode") == "batch") & (F.col("start_date") <= F.col("end_date")))
             .orderBy("requested_at", "run_id")
             .limit(1)
             .collect()
@@ -156,7 +156,7 @@ def _batch_run(runs: DataFrame, run_id) -> dict:
 
 def dim_time(spark: SparkSession, tables_dir: str, run_id=None, end_style: str = "day") -> DataFrame:
     """Time dimension over the year-shifted window of one batch run request
-    (default: the earliest requested batch run)."""
+    (default: the earliest requested one that has a valid window)."""
     row = _batch_run(read_source_table(spark, tables_dir, "run_requests"), run_id)
     return time_dimension(
         spark, row["start_date"], row["end_date"], row["data_year_offset"] or 0, end_style
@@ -535,7 +535,7 @@ DEMAND_GAPS_SQL = demand_gaps_sql()
 DIM_TIME_SQL = """
 WITH r AS (SELECT start_date - coalesce(data_year_offset, 0) * INTERVAL 1 YEAR AS s,
                   end_date - coalesce(data_year_offset, 0) * INTERVAL 1 YEAR AS e
-           FROM run_requests WHERE mode = 'batch' ORDER BY requested_at, run_id LIMIT 1),
+           FROM run_requests WHERE mode = 'batch' AND start_date <= end_date ORDER BY requested_at, run_id LIMIT 1),
 m AS (SELECT unnest(generate_series(CAST((SELECT s FROM r) AS TIMESTAMP),
                                     CAST((SELECT e FROM r) AS TIMESTAMP) + INTERVAL 1439 MINUTE, INTERVAL 1 MINUTE)) AS d)
 SELECT (year(d) * 100000000 + month(d) * 1000000 + day(d) * 10000 + hour(d) * 100 + minute(d))::BIGINT AS timeid,
