@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.plans.ingest import _copy_one
 from tripyard.plans.loads import load_trip_facts
+from tripyard.sinks import versions
 from tripyard.sources.fetch import FetchTimeout, HttpFetcher, MirrorFetcher, split_location
 from tripyard.sources.files import day_folder
 from tripyard.sources.tables import read_source_table
@@ -56,6 +57,16 @@ def test_files_count_for_their_folder_not_their_source_day(spark, sf0001, tmp_pa
     assert rows.select("tripid").distinct().count() == rows.count()
 
 
+def test_many_small_files_become_one_per_day(spark, sf0001, tmp_path, table):
+    trips = read_source_table(spark, sf0001, "trip_records")
+    for day in DAYS:
+        trips.where(F.col("source_day") == day).repartition(12).write.parquet(day_folder(str(tmp_path), day))
+    rows = load_trip_facts(spark, str(tmp_path), table, DAYS[0], DAYS[-1])
+    assert rows.count() == trips.where(F.col("source_day").isin(DAYS)).count()
+    files = versions.data_files(spark, versions.live_parts(versions.ledger(spark, table)))
+    assert {day: len(sizes) for day, sizes in files.items()} == dict.fromkeys(DAYS, 1)
+
+
 def test_appending_twice_gives_new_ids_and_keeps_old_ones(spark, sf0001, tmp_path, table):
     land(spark, sf0001, tmp_path, DAYS)
     first = {r[0] for r in load_trip_facts(spark, str(tmp_path), table, DAYS[0], DAYS[-1], mode="append").select("tripid").collect()}

@@ -139,17 +139,18 @@ def stage_trip_facts(
     continue after those that the table holds for the same days.
     """
     placed = bronze if "_row" in bronze.columns else with_file_position(with_lineage(bronze))
-    offsets = file_offsets(placed, FOLDER_DAY)
-    if after_stored:
-        days = [row[0] for row in offsets.select(FOLDER_DAY).distinct().collect()]
-        offsets = _after_stored(spark, offsets, table, days)
     # one row per file: computed once, by a scan of positions alone
-    offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = scanned = file_offsets(placed, FOLDER_DAY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if after_stored:
+            days = [row[0] for row in scanned.select(FOLDER_DAY).distinct().collect()]
+            offsets = _after_stored(spark, scanned, table, days)
         extra = [name for name in placed.columns if name not in FACT_COLUMNS and not name.startswith("_")]
-        return versions.stage(spark, table, trip_fact(placed, offsets=offsets, day_col=FOLDER_DAY, extra=extra), FOLDER_DAY, fmt)
+        facts = trip_fact(placed, offsets=offsets, day_col=FOLDER_DAY, extra=extra)
+        # a task that reads many small files would write one for each of their days
+        return versions.stage(spark, table, facts.hint("rebalance", F.col(FOLDER_DAY)), FOLDER_DAY, fmt)
     finally:
-        offsets.unpersist()
+        scanned.unpersist()
 
 
 def load_trip_facts(
