@@ -234,13 +234,13 @@ def with_lineage(df: DataFrame) -> DataFrame:
     lookup yield no partition columns, so the day comes from the path.
     """
     path = F.col("_metadata.file_path")
-    parts = r"/(\d{4})/(\d{2})/(\d{2})/([^/]+)$"
-    folder = F.make_date(*(F.regexp_extract(path, parts, i).cast("int") for i in (1, 2, 3)))
+    parts = r"/(\d{4}/\d{2}/\d{2})/([^/]+)$"
+    folder = F.translate(F.regexp_extract(path, parts, 1), "/", "-").cast("date")
     added = {"folder_day": folder}
     if "source_day" not in df.columns:
         added["source_day"] = folder
     if "source_file" not in df.columns:
-        added["source_file"] = F.regexp_extract(path, parts, 4)
+        added["source_file"] = F.regexp_extract(path, parts, 2)
     return df.withColumns(added)
 
 
