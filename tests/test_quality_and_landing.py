@@ -1,3 +1,9 @@
+import json
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from conftest import check_against_sql
 
@@ -59,3 +65,26 @@ def test_late_files_with_explicit_cutoff(spark, request, which):
         tables,
         la.LATE_FILE_RELOAD_DAYS_SQL.replace("(SELECT max(started_at) FROM fact_loads WHERE status = 'success')", f"TIMESTAMP '{cutoff}'"),
     )
+
+
+SORTS = """
+import sys
+from pyspark.sql import SparkSession
+from tripyard.plans.quality import trip_quality_check
+tables, out = sys.argv[1:]
+conf = {"spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": out, "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.compress": "false", "spark.sql.warehouse.dir": out + "/warehouse"}
+spark = SparkSession.builder.master("local[2]").config(map=conf).getOrCreate()
+trip_quality_check(spark, tables, out + "/checked")
+spark.stop()
+"""
+
+
+def test_quality_check_writes_without_sorting(sf0001, tmp_path):
+    root = Path(__file__).parents[1]
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([str(root), os.environ.get("PYTHONPATH", "")])}
+    subprocess.run([sys.executable, "-c", SORTS, sf0001, str(tmp_path)], check=True, env=env, timeout=300)
+    (log,) = (path for path in tmp_path.iterdir() if path.is_file() and not path.name.startswith("."))
+    plans = [json.loads(line)["physicalPlanDescription"] for line in log.open() if "physicalPlanDescription" in line]
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)

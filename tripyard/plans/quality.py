@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.codes import cast_code
 from tripyard.functions.timekeys import seconds_between, truncate_ntz, validate_window
 from tripyard.operators.lookup import bounded_broadcast
-from tripyard.session import new_run_dir
+from tripyard.session import new_run_dir, setting
 from tripyard.sources.tables import read_source_table
 
 PICKUP = "tpep_pickup_datetime"
@@ -206,7 +206,9 @@ def check_trips(
     checked = quality_reasons(trips, zone_ids).withColumn(
         "outcome", F.when(F.size("reasons") > 0, "quarantine").otherwise("clean")
     )
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(output_path)
+    # with a file open for each outcome, tasks don't sort their rows by it in memory
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 2):
+        checked.write.mode("overwrite").partitionBy("outcome").parquet(output_path)
     written = spark.read.schema(checked.schema).parquet(output_path)  # an empty table leaves no file to infer it from
     clean = written.where(F.col("outcome") == "clean").drop("outcome", "reasons")
     quarantine = written.where(F.col("outcome") == "quarantine").drop("outcome")
