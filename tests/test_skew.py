@@ -16,7 +16,7 @@ def skewed(spark, sf001, tmp_path_factory):
         "pulocationid", F.when(F.xxhash64("source_file", "tpep_pickup_datetime") % 3 == 0, F.lit(142)).otherwise(F.col("pulocationid"))
     )
     hot.write.parquet(str(out / "trip_records.parquet"))
-    for name in ("taxi_zones", "source_files", "copy_log", "run_requests", "books"):
+    for name in ("taxi_zones", "source_files", "copy_log", "run_requests", "fact_loads", "books"):
         read_source_table(spark, sf001, name).write.parquet(str(out / f"{name}.parquet"))
     return str(out)
 
