@@ -78,3 +78,18 @@ def test_fact_transform_does_not_shuffle_trip_rows(spark, sf001):
     # the only exchanges build the per-file offsets, below the broadcast
     top = plan.split("BroadcastExchange")[0]
     assert "Exchange hashpartitioning" not in top
+
+
+def test_fact_load_takes_folder_days_from_file_offsets(spark, sf001, tmp_path):
+    trips = read_source_table(spark, sf001, "trip_records").limit(100)
+    for day in ("2032/01/01", "2032/01/02"):
+        trips.repartition(2).write.parquet(str(tmp_path / day))
+    files = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path))
+    placed = star.with_file_position(star.with_lineage(files))
+    offsets = star.folder_offsets(placed)
+    by_row = star.file_offsets(placed, "folder_day")
+    assert sorted(offsets.select(*by_row.columns).collect()) == sorted(by_row.collect())
+    facts = star.trip_fact(placed.drop("folder_day"), offsets=offsets, day_col="folder_day")
+    expected = star.trip_fact(placed, day_col="folder_day")
+    assert facts.exceptAll(expected).count() == 0 and facts.count() == 200
+    assert "regexp_extract" not in plan_of(facts).split("BroadcastExchange")[0]

@@ -28,7 +28,7 @@ from tripyard.plans.star import (
     dim_payment_frame,
     day_id_base,
     dim_ratecode_frame,
-    file_offsets,
+    folder_offsets,
     time_dimension,
     trip_fact,
     window_minutes,
@@ -140,13 +140,13 @@ def stage_trip_facts(
     """
     placed = bronze if "_row" in bronze.columns else with_file_position(with_lineage(bronze))
     # one row per file: computed once, by a scan of positions alone
-    offsets = scanned = file_offsets(placed, FOLDER_DAY).persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = scanned = folder_offsets(placed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if after_stored:
             days = [row[0] for row in scanned.select(FOLDER_DAY).distinct().collect()]
             offsets = _after_stored(spark, scanned, table, days)
         extra = [name for name in placed.columns if name not in FACT_COLUMNS and not name.startswith("_")]
-        facts = trip_fact(placed, offsets=offsets, day_col=FOLDER_DAY, extra=extra)
+        facts = trip_fact(placed.drop(FOLDER_DAY), offsets=offsets, day_col=FOLDER_DAY, extra=extra)
         # a task that reads many small files would write one for each of their days
         return versions.stage(spark, table, facts.hint("rebalance", F.col(FOLDER_DAY)), FOLDER_DAY, fmt)
     finally:

@@ -226,6 +226,14 @@ FACT_SOURCE_COLUMNS = [
 FACT_COLUMNS = FACT_SOURCE_COLUMNS + ["tripid", "tpep_pickup_datetime_minute", "tpep_dropoff_datetime_minute"]
 
 
+LANDED_PATH = r"/(\d{4}/\d{2}/\d{2})/([^/]+)$"
+
+
+def folder_day(path: Column) -> Column:
+    """The day of the landed folder that holds a file; null outside such folders."""
+    return F.translate(F.regexp_extract(path, LANDED_PATH, 1), "/", "-").cast("date")
+
+
 def with_lineage(df: DataFrame) -> DataFrame:
     """Add ``folder_day``, and ``source_day`` and ``source_file`` where the files do not
     carry them, from each row's file path (``.../YYYY/MM/DD/<name>``).
@@ -234,13 +242,12 @@ def with_lineage(df: DataFrame) -> DataFrame:
     lookup yield no partition columns, so the day comes from the path.
     """
     path = F.col("_metadata.file_path")
-    parts = r"/(\d{4}/\d{2}/\d{2})/([^/]+)$"
-    folder = F.translate(F.regexp_extract(path, parts, 1), "/", "-").cast("date")
+    folder = folder_day(path)
     added = {"folder_day": folder}
     if "source_day" not in df.columns:
         added["source_day"] = folder
     if "source_file" not in df.columns:
-        added["source_file"] = F.regexp_extract(path, parts, 2)
+        added["source_file"] = F.regexp_extract(path, LANDED_PATH, 2)
     return df.withColumns(added)
 
 
@@ -256,7 +263,16 @@ def file_offsets(df: DataFrame, day_col: str = "source_day") -> DataFrame:
     Files of a day are ordered by path; each gets the span of rows of the
     files before it. Built from the file positions alone.
     """
-    spans = df.groupBy(day_col, "_file").agg((F.max("_row") + 1).alias("_span"))
+    return _offsets_in_day(df.groupBy(day_col, "_file").agg((F.max("_row") + 1).alias("_span")), day_col)
+
+
+def folder_offsets(df: DataFrame) -> DataFrame:
+    """:func:`file_offsets` by ``folder_day``, which is taken from the path once per file instead of once per row."""
+    spans = df.groupBy("_file").agg((F.max("_row") + 1).alias("_span"))
+    return _offsets_in_day(spans.withColumn("folder_day", folder_day(F.col("_file"))), "folder_day")
+
+
+def _offsets_in_day(spans: DataFrame, day_col: str) -> DataFrame:
     before = Window.partitionBy(day_col).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     return spans.select(day_col, "_file", F.coalesce(F.sum("_span").over(before), F.lit(0)).alias("_offset"))
 
@@ -279,14 +295,16 @@ def with_trip_ids(
     Ids depend only on a day's files, so reloading a day reproduces them and
     other days keep theirs. The per-file offsets (one row per file) are
     broadcast. If there are more than ``files_at_once``, the files are read in
-    groups of that size, so rows are never shuffled, sorted or gathered.
+    groups of that size, so rows are never shuffled, sorted or gathered. Rows
+    without ``day_col`` take it from ``offsets``.
     """
     if offsets is None:
         offsets = file_offsets(df, day_col)
     groups = max(1, -(-offsets.count() // files_at_once))
     group = F.pmod(F.xxhash64("_file"), F.lit(groups))
     parts = [(df, offsets)] if groups == 1 else [(df.where(group == i), offsets.where(group == i)) for i in range(groups)]
-    joined = reduce(DataFrame.union, (rows.join(F.broadcast(own), [day_col, "_file"], "left") for rows, own in parts))
+    keys = [name for name in (day_col, "_file") if name in df.columns]
+    joined = reduce(DataFrame.union, (rows.join(F.broadcast(own), keys, "left") for rows, own in parts))
     return joined.withColumn(id_col, day_id_base(F.col(day_col)) + F.col("_offset") + F.col("_row")).drop("_offset")
 
 
