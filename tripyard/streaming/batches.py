@@ -33,6 +33,17 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH_COL)
 
 
+@contextlib.contextmanager
+def started_with(spark: SparkSession, key: str, value: str):
+    """Start queries with a session setting of their own; a query keeps the settings of its start."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
     """Start a stateful query with ``partitions`` state partitions.
@@ -44,10 +55,5 @@ def state_partitions(spark: SparkSession, partitions: int | None):
     if partitions is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
+    with started_with(spark, "spark.sql.shuffle.partitions", str(partitions)):
         yield
-    finally:
-        spark.conf.set(key, previous)

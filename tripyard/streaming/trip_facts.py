@@ -1,7 +1,7 @@
 """Continuous fact load: trip files arriving in ``YYYY/MM/DD`` folders.
 
-Files are read with a declared schema (no inference), each exactly once,
-tracked by the stream checkpoint. Each micro-batch is appended to the same
+The stream follows the arriving files, tracked by its checkpoint; each is read
+in exactly one batch, with a declared schema (no inference). Each micro-batch is appended to the same
 fact table as the batch loads, in one step that carries the batch's number;
 a batch that runs again after a stop finds its number and adds nothing. A day
 whose files arrive over several batches continues after the ids it has.
@@ -9,13 +9,17 @@ whose files arrive over several batches continues after the ids it has.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripyard.plans.loads import FOLDER_DAY, stage_trip_facts
-from tripyard.plans.star import with_file_position, with_lineage
 from tripyard.sinks import versions
+from tripyard.streaming.batches import started_with
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def start_trip_fact_stream(
@@ -32,17 +36,21 @@ def start_trip_fact_stream(
     With ``available_now`` it processes what has arrived and stops; otherwise
     it keeps running. Only the days of a batch are read from the table.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = with_file_position(with_lineage(reader.parquet(f"{landing_root.rstrip('/')}/*/*/*/")))
+    files = reader.load(f"{landing_root.rstrip('/')}/*/*/*/").select("path")  # contents are not read here
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        add_batch(batch, table, f"batch {batch_id} of {checkpoint}")
+        paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", row.path) for row in batch.collect()]  # names, not patterns
+        trips = batch.sparkSession.read.schema(schema).parquet(*paths)
+        add_batch(trips, table, f"batch {batch_id} of {checkpoint}")
 
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # by default, each arrived file would be looked up by a task of its own
+    with started_with(spark, LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism)):
+        return writer.start()
 
 
 def add_batch(batch: DataFrame, table: str, note: str) -> None:
