@@ -15,11 +15,15 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.operators.lookup import bounded_broadcast
+
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 2000
+REPEATED_AT_ONCE = 1_000_000  # digests of repeated payloads that are broadcast; beyond that, pages are shuffled
 CAPTURE_TIME = "1970-01-01T00:00:00Z"  # of pages without a capture time
 INDEX = (
     "url_key string, captured_at string, page_id long, url string, record_type string, refers_to long, "
@@ -76,6 +80,7 @@ def write_archives(
         .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
         .where((F.col("copies") > 1) & F.col("first").isNotNull())
         .drop("copies")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(
@@ -100,13 +105,17 @@ def write_archives(
         http,
     )
     record = F.concat(header.cast("binary"), body).cast("string")
-    (
-        rows.join(repeated, "digest", "left")
-        .select(record.alias("value"))
-        .write.option("lineSep", RECORD_END)
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .text(path)
-    )
+    try:
+        # next to a broadcast, whole payloads stay where they were read
+        found = rows.join(bounded_broadcast(repeated, REPEATED_AT_ONCE), "digest", "left")
+        (
+            found.select(record.alias("value"))
+            .write.option("lineSep", RECORD_END)
+            .option("maxRecordsPerFile", RECORDS_PER_FILE)
+            .text(path)
+        )
+    finally:
+        repeated.unpersist()
 
 
 def parse_archive(content: bytes, name: str = "") -> list[tuple]:
