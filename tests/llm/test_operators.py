@@ -353,3 +353,21 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert not any("@" in text for text in redacted.values()) and redacted[3] == clean[3]
     pieces = corpus_pipeline.STAGES[3][1](spark, docs, "")
     assert {row.doc_id for row in pieces.collect()} == set(single)
+
+
+def test_archives_keep_pages_where_they_were_read(spark, tmp_path):
+    pages = spark.range(50).selectExpr("id AS page_id", "'http://a.example/' AS url", "concat('made-up page ', id % 40) AS html")
+    warc.write_archives(pages.coalesce(1), f"{tmp_path}/archives")
+    found = warc.capture_index(spark, f"{tmp_path}/archives").collect()
+    assert [r.page_id for r in sorted(found, key=lambda r: r.record_offset)] == list(range(50))
+    assert {r.page_id: r.refers_to for r in found if r.refers_to is not None} == {i: i - 40 for i in range(40, 50)}
+
+
+def test_known_pieces_encode_texts_at_once():
+    own, known = byte_bpe.Ranks(byte_bpe.read_ranks()), byte_bpe.KnownPieces()
+    texts = [["it", "'s", " unbelievable"], [], [" étude", "it"], [" unbelievable"]]
+    for pieces in (["it", "'s"], [" unbelievable", " étude"]):
+        known.add(own.encode_pieces(piece.encode() for piece in pieces))
+    ids, counts = known.encode(texts)
+    one_by_one = [[i for piece in text for i in own.encode_pieces([piece.encode()])[piece.encode()]] for text in texts]
+    assert ids.tolist() == sum(one_by_one, []) and counts.tolist() == [len(text) for text in one_by_one]

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.shingles import mix
 
-# The split pattern that belongs to the rank files.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern that belongs to the rank files. Letters are tried first, as most pieces are words; the apostrophe
+# of a contraction is no letter or number, so the matches are the same.
+PIECES = r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
 LONG_PIECE = 512  # bytes from which a piece is merged alone
 BLOCK = 256  # pairs of a long piece whose lowest rank is kept
@@ -157,9 +158,35 @@ class Ranks:
                 lows[touched] = table[touched].min()
 
 
+class KnownPieces:
+    """Pieces encoded so far: a number for each, and the ids of all of them, one after the other."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, encoded: dict[bytes, tuple[int, ...]]) -> None:
+        self.numbers.update(zip((piece.decode() for piece in encoded), range(len(self.numbers), len(self.numbers) + len(encoded))))
+        lengths = np.fromiter(map(len, encoded.values()), np.int64, len(encoded))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded.values()), np.int32)])
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that were split into known pieces, one text after the other, and how many each has."""
+        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64)
+        starts = self.ends[numbers]
+        lengths = self.ends[numbers + 1] - starts
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum([0, *map(len, texts)])])
+
+
 @functools.lru_cache(maxsize=2)
-def _ranks(content: bytes) -> tuple[Ranks, dict[bytes, tuple[int, ...]]]:
-    return Ranks(content), {}
+def _ranks(content: bytes) -> tuple[Ranks, KnownPieces]:
+    return Ranks(content), KnownPieces()
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -183,18 +210,16 @@ def encode(spark: SparkSession, text: Column, ranks: bytes) -> Column:
             size += len(text.as_py() or "")
             if size < TEXT_BYTES and i + 1 < len(texts):
                 continue
-            new = set(chain.from_iterable(waiting)).difference(known)
-            if len(known) + len(new) > KNOWN_PIECES:
+            new = set(chain.from_iterable(waiting)).difference(known.numbers)
+            if len(known.numbers) + len(new) > KNOWN_PIECES:
                 known.clear()
                 new = set(chain.from_iterable(waiting))
-            by_bytes = own.encode_pieces(piece.encode() for piece in new)
-            known.update((piece.decode(), ids) for piece, ids in by_bytes.items())
-            for pieces in waiting:
-                ids = np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32)
-                flat.append(ids)
-                lengths.append(len(ids))
+            known.add(own.encode_pieces(piece.encode() for piece in new))
+            ids, counts = known.encode(waiting)
+            flat.append(ids)
+            lengths.append(counts)
             waiting, size = [], 0
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.empty(0, np.int64), *lengths]))]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *flat]))
 
     return encode_texts(text)
