@@ -93,3 +93,10 @@ def test_fact_load_takes_folder_days_from_file_offsets(spark, sf001, tmp_path):
     expected = star.trip_fact(placed, day_col="folder_day")
     assert facts.exceptAll(expected).count() == 0 and facts.count() == 200
     assert "regexp_extract" not in plan_of(facts).split("BroadcastExchange")[0]
+
+
+def test_spans_of_files_read_no_column(spark, sf001, tmp_path):
+    read_source_table(spark, sf001, "trip_records").limit(10).write.parquet(str(tmp_path / "2032/01/01"))
+    files = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path))
+    plan = plan_of(star.folder_offsets(star.with_file_position(star.with_lineage(files))))
+    assert "ReadSchema: struct<>" in plan

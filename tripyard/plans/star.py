@@ -267,8 +267,12 @@ def file_offsets(df: DataFrame, day_col: str = "source_day") -> DataFrame:
 
 
 def folder_offsets(df: DataFrame) -> DataFrame:
-    """:func:`file_offsets` by ``folder_day``, which is taken from the path once per file instead of once per row."""
-    spans = df.groupBy("_file").agg((F.max("_row") + 1).alias("_span"))
+    """:func:`file_offsets` by ``folder_day`` for whole files: their rows are counted, which reads no column."""
+    return offsets_of_files(df.groupBy("_file").agg(F.count("*").alias("_span")))
+
+
+def offsets_of_files(spans: DataFrame) -> DataFrame:
+    """:func:`folder_offsets` of files whose numbers of rows (``_span``) are known; a file's day is taken from its path."""
     return _offsets_in_day(spans.withColumn("folder_day", folder_day(F.col("_file"))), "folder_day")
 
 
