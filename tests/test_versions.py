@@ -140,6 +140,17 @@ def test_a_day_that_fails_its_check_keeps_its_earlier_rows(spark, sf0001, tmp_pa
     assert spark.table(f"{table}_held_back").count() == 0
 
 
+def test_checking_days_reads_the_landed_files_twice(spark, sf0001, tmp_path, table, monkeypatch):
+    """Once for the check and the trip ids, once for the facts."""
+    land(read_source_table(spark, sf0001, "trip_records"), tmp_path / "good", D[:2])
+    monkeypatch.setattr(loads, "folder_offsets", lambda df: pytest.fail("files were read again for their positions"))
+    zones = read_source_table(spark, sf0001, "taxi_zones")
+    found = loads.publish_checked_days(spark, str(tmp_path / "good"), table, zones, D[0], D[1], max_share=1.0).collect()
+    facts = spark.table(table)
+    assert {row.source_day: row["rows"] for row in found} == {r.folder_day: r["count"] for r in facts.groupBy("folder_day").count().collect()}
+    assert facts.select("tripid").distinct().count() == facts.count()
+
+
 def test_summary_equals_a_fresh_one_after_every_change(spark, sf0001, tmp_path, table):
     trips = read_source_table(spark, sf0001, "trip_records").where(F.col("source_day").isin(D))
     zones = read_source_table(spark, sf0001, "taxi_zones").where("locationid > 20")

@@ -28,7 +28,9 @@ from tripyard.plans.star import (
     dim_payment_frame,
     day_id_base,
     dim_ratecode_frame,
+    folder_day,
     folder_offsets,
+    offsets_of_files,
     time_dimension,
     trip_fact,
     window_minutes,
@@ -130,17 +132,24 @@ def _after_stored(spark: SparkSession, offsets: DataFrame, table: str, days: lis
 
 
 def stage_trip_facts(
-    spark: SparkSession, bronze: DataFrame, table: str, after_stored: bool = False, fmt: str | None = None
+    spark: SparkSession,
+    bronze: DataFrame,
+    table: str,
+    after_stored: bool = False,
+    fmt: str | None = None,
+    spans: DataFrame | None = None,
 ) -> versions.Staged:
     """Write the fact rows of landed files where readers of ``table`` don't look yet.
 
     ``bronze`` is a direct file scan, or carries the columns of
     ``with_lineage`` and ``with_file_position``. With ``after_stored``, ids
-    continue after those that the table holds for the same days.
+    continue after those that the table holds for the same days. ``spans``
+    has the number of rows (``_span``) of every ``_file``, if it is known.
     """
     placed = bronze if "_row" in bronze.columns else with_file_position(with_lineage(bronze))
-    # one row per file: computed once, by a scan of positions alone
-    offsets = scanned = folder_offsets(placed).persist(StorageLevel.MEMORY_AND_DISK)
+    # one row per file: computed once, by a scan that reads no column
+    scanned = folder_offsets(placed) if spans is None else offsets_of_files(spans)
+    offsets = scanned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if after_stored:
             days = [row[0] for row in scanned.select(FOLDER_DAY).distinct().collect()]
@@ -213,15 +222,21 @@ def publish_checked_days(
     Returns (source_day, rows, bad_rows, bad_share, published) per day.
     """
     days = shifted_days(start, end, 0)
-    bronze = with_lineage(read_day_range(spark, bronze_root, start, end, on_missing=on_missing))
-    staged = stage_trip_facts(spark, with_file_position(bronze), table)
+    bronze = with_file_position(with_lineage(read_day_range(spark, bronze_root, start, end, on_missing=on_missing)))
     checked = quality_reasons(bronze, bounded_broadcast(zones.select("locationid").distinct()))
-    counts = checked.groupBy(F.col(FOLDER_DAY).alias("source_day")).agg(
-        F.count("*").alias("rows"), F.count_if(F.size("reasons") > 0).alias("bad_rows")
-    )
-    share = F.col("bad_rows") / F.col("rows")
-    report = counts.select("*", share.alias("bad_share"), (share <= max_share).alias("published")).orderBy("source_day")
-    found = report.collect()  # one row per day
+    # one row per file, for the check and for the trip ids
+    files = checked.groupBy("_file").agg(F.count("*").alias("_span"), F.count_if(F.size("reasons") > 0).alias("_bad"))
+    files = files.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged = stage_trip_facts(spark, bronze, table, spans=files)
+        counts = files.groupBy(folder_day(F.col("_file")).alias("source_day")).agg(
+            F.sum("_span").alias("rows"), F.sum("_bad").alias("bad_rows")
+        )
+        share = F.col("bad_rows") / F.col("rows")
+        report = counts.select("*", share.alias("bad_share"), (share <= max_share).alias("published")).orderBy("source_day")
+        found = report.collect()  # one row per day
+    finally:
+        files.unpersist()
     versions.commit(spark, table, staged, FOLDER_DAY, days=[row.source_day for row in found if row.published])
     held = f"{table}_held_back"
     waiting = versions.for_table(spark, staged, held, [row.source_day for row in found if not row.published])
