@@ -82,6 +82,18 @@ def test_word_by_word_tokens_equal_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [one.ids for one in expected]
 
 
+def test_tokenizer_forgets_only_words_not_in_use(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 4)
+    tokens = packing.WordTokens(packing.read_tokenizer())
+    first = tokens.encode(["one two three"])
+    again = tokens.encode(["three four five"])
+    assert set(tokens.known) == {"three", "four", "five"}
+    assert first[0].endswith(tokens.known["three"]) and again[0].startswith(tokens.known["three"])
+    kept = tokens.known["three"]
+    tokens.encode(["three six seven"])
+    assert tokens.known["three"] is kept
+
+
 def test_packing_takes_any_column_name(docs):
     named = docs.select(F.col("doc_id").alias("the id"), F.col("text").alias("the text"))
     pieces = packing.pack(named, packing.read_tokenizer(), "the id", "the text")

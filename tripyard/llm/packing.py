@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OPEN_WINDOWS = 2048  # partly filled windows a task holds before it closes them
-TEXT_BYTES = 4 << 20  # of texts tokenized at once
-KNOWN_WORDS = 800_000  # whose ids a worker remembers before it starts afresh
+TEXT_BYTES = 1 << 20  # of texts tokenized at once
+KNOWN_WORDS = 500_000  # whose ids a worker remembers before it forgets those not in use
 WORDS_TOGETHER = 500  # new words tokenized as one text
 Piece = tuple[int, int, np.ndarray]  # row in its batch, start in its document, token ids
 
@@ -157,10 +157,10 @@ class WordTokens:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit numbers."""
         split = [self._words(text) for text in texts]
-        new = set().union(*split).difference(self.known)
+        used = set().union(*split)
+        new = used.difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = set().union(*split)
+            self.known = {word: self.known[word] for word in used.difference(new)}
         plain = [word for word in new if word.isalpha()]
         for at in range(0, len(plain), WORDS_TOGETHER):
             self._learn_together(plain[at : at + WORDS_TOGETHER])
